@@ -41,7 +41,9 @@ def decrypt_column(token: Column, key: str) -> Column:
     """
     check_key(key)
     raw = F.try_to_binary(token, F.lit("base64"))
-    return F.try_aes_decrypt(raw, F.lit(key), F.lit("ECB"), F.lit("PKCS")).cast("string")
+    whole_blocks = (F.length(raw) > 0) & (F.length(raw) % 16 == 0)
+    plain = F.try_aes_decrypt(raw, F.lit(key), F.lit("ECB"), F.lit("PKCS")).cast("string")
+    return F.when(whole_blocks, plain)
 
 
 def hide_key(spark: SparkSession, key: str) -> None:

@@ -53,10 +53,12 @@ def width_filter(with_fields_df: DataFrame, width: int = FLOW.width) -> DataFram
 
 
 def field_value(fields: Column, index: int | None, dtype: str, is_date: bool = False) -> Column:
-    """Typed value of one payload field under the lenient rules."""
-    if index is None:
-        return F.lit("").cast("string")
-    raw = F.get(fields, index)
+    """Typed value of one payload field under the lenient rules.
+
+    A column that reads no field (``index`` None) is a constant: the empty
+    text, or the value of empty text for numbers (0, the epoch, 0.0).
+    """
+    raw = F.lit("") if index is None else F.get(fields, index)
     if dtype == "string":
         return strip_nul(raw) if is_date else raw
     if dtype == "bigint":

@@ -9,13 +9,33 @@ Backfills replace whole load-date partitions.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 INGEST_BATCH = "ingest_batch"
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 CHECKPOINT_PROPERTY = "flowetl.checkpoint"
 
 
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Make ``insertInto(..., overwrite)`` replace only the partitions written.
+
+    ``insertInto`` takes the mode from the session, not from writer options,
+    so it is set for the duration of the insert and restored afterwards.
+    Pass the written DataFrame's own session: a streaming batch runs in a
+    clone of the session that started the query.
+    """
+    previous = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(OVERWRITE_MODE, previous)
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
@@ -53,10 +73,8 @@ def append_batch(spark: SparkSession, records: DataFrame, table: str, batch_id,
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{CHECKPOINT_PROPERTY}' = '{checkpoint}')")
         return
     cols = spark.table(table).columns
-    (
-        df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .insertInto(table)
-    )
+    with dynamic_partition_overwrite(df.sparkSession):
+        df.select(*cols).write.insertInto(table, overwrite=True)
 
 
 def replace_dates(spark: SparkSession, records: DataFrame, table: str, date_column: str = "load_date") -> None:
@@ -72,10 +90,8 @@ def replace_dates(spark: SparkSession, records: DataFrame, table: str, date_colu
         )
         return
     cols = spark.table(table).columns
-    (
-        records.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .insertInto(table)
-    )
+    with dynamic_partition_overwrite(records.sparkSession):
+        records.select(*cols).write.insertInto(table, overwrite=True)
 
 
 def write_ledger(records: DataFrame, path: str) -> None:

@@ -1,0 +1,36 @@
+"""Each job with reference SQL returns exactly what the SQL returns in DuckDB."""
+
+import pytest
+
+from flowetl.plans import checks, feed, jobs, positions, reports
+from flowetl.plans.sql import reference_sql
+from tests.compare import diff, duck, duck_rows, spark_rows
+
+MODULES = [feed, reports, positions, checks, jobs]
+SQL = reference_sql()
+
+
+def job(name):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    return None
+
+
+NAMES = sorted(n for n in SQL if job(n) is not None)
+
+
+@pytest.fixture(scope="module")
+def con(small):
+    return duck(small)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, small, con, name):
+    df = job(name)(spark, small)
+    got = spark_rows(df)
+    want = duck_rows(con, SQL[name])
+    cols = [c[0] for c in con.execute(SQL[name]).description]
+    assert df.columns == cols
+    only_spark, only_duck = diff(got, want)
+    assert not only_spark and not only_duck, (only_spark[:2], only_duck[:2])
