@@ -71,7 +71,7 @@ def read_batch_folders(spark: SparkSession, path: str, layout: Layout = FLOW, an
     df = spark.read.schema(schema).parquet(path)
     if dates is not None:
         df = df.where(F.col(layout.date_column).isin(list(dates)))
-    return df.drop(BATCH_COLUMN)
+    return df.select(*[f.name for f in schema.fields if f.name != BATCH_COLUMN])
 
 
 def read_flows_by_date_range(spark: SparkSession, path: str, first: str, last: str,
