@@ -14,6 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 KEY_CONF = "spark.flowetl.anonymize.secret"
+REDACTION_MARKER = "flowetl-anonymize-secret"
 
 
 def check_key(key: str) -> str:
@@ -53,7 +54,11 @@ def hide_key(spark: SparkSession, key: str) -> None:
     """
     check_key(key)
     forms = [re.escape(key), key.encode("utf-8").hex().upper(), key.encode("utf-8").hex()]
-    pattern = "|".join(forms)
+    # The setting then holds the key itself. Its last alternative makes the
+    # value match Spark's default spark.redaction.regex (which looks for
+    # "secret"), so the setting is masked in the environment listing and
+    # event logs too.
+    pattern = "|".join(forms + [REDACTION_MARKER])
     current = spark.conf.get("spark.sql.redaction.string.regex", None)
     if current and pattern in current:
         return

@@ -22,7 +22,7 @@ from flowetl.operators.privacy import anonymize_table, parse_flag
 from flowetl.plans import common
 from flowetl.sinks.files import read_batch_folders, write_batch_folders
 from flowetl.sinks.tables import append_batch, replace_dates, write_ledger
-from flowetl.sources.messages import distinct_messages, read_table, stream_messages
+from flowetl.sources.messages import distinct_messages, read_table, starting_offsets, stream_messages
 from flowetl.streaming.ingest import IngestJob, run_to_completion
 from flowetl.workspace import new_database, new_run_dir
 
@@ -165,17 +165,21 @@ def ingest_lenient_anonymized_to_files(spark: SparkSession, tables_dir: str, key
     return read_batch_folders(spark, job.output, job.layout, anonymized=True)
 
 
-def resume_stream(spark: SparkSession, tables_dir: str, group: str, topic: str = common.MAIN_TOPIC) -> DataFrame:
+def resume_stream(spark: SparkSession, tables_dir: str, group: str, topic: str = common.MAIN_TOPIC,
+                  brokers: str | None = None) -> DataFrame:
     """The topic stream starting at the group's stored positions (inclusive).
 
-    Over a dump, the positions (one row per partition) are joined to the
-    stream as a broadcast static table; on a bus the same positions become
-    the Kafka source's ``startingOffsets``.
+    On a bus (``brokers``) the positions become the Kafka source's
+    ``startingOffsets``. Over a dump, the positions (one row per partition)
+    are joined to the stream as a broadcast static table.
     """
     stored = O.stored_offsets(read_table(spark, tables_dir, "offset_saves"))
     positions = stored.where((F.col("group_id") == group) & (F.col("topic") == topic)).select(
-        "partition", F.col("from_offset").alias("_from")
+        "partition", F.col("from_offset")
     )
+    if brokers is not None:
+        return stream_messages(spark, topic, brokers=brokers, starting_offsets=starting_offsets(topic, positions))
+    positions = positions.withColumnRenamed("from_offset", "_from")
     stream = stream_messages(spark, topic, path=dump_glob(tables_dir))
     joined = stream.join(F.broadcast(positions), "partition", "left")
     return joined.where(F.col("offset") >= F.coalesce(F.col("_from"), F.lit(-(2**63)))).select(*stream.columns)

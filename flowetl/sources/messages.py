@@ -8,6 +8,8 @@ message is identified by its coordinates ``(topic, partition, offset)``.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -77,13 +79,35 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def starting_offsets(topic: str, positions: DataFrame) -> str:
+    """Kafka ``startingOffsets`` JSON from stored positions (``partition, from_offset``).
+
+    Positions are one row per partition of one topic, a list bounded by the
+    topic's partition count, so they are collected to configure the source.
+    Partitions without a position start at their earliest offset (-2).
+    With no position at all the source starts at the latest offset.
+    """
+    rows = positions.select("partition", "from_offset").collect()
+    if not rows:
+        return "latest"
+    return json.dumps({topic: {str(r["partition"]): int(r["from_offset"]) for r in rows}})
+
+
 def kafka_stream_options(brokers: str, topic: str, starting_offsets: str | None = None,
                          max_offsets_per_trigger: int | None = None,
-                         min_partitions: int | None = None) -> dict[str, str]:
-    """Options of Spark's Kafka source for one subscribed topic."""
+                         min_partitions: int | None = None,
+                         starting_timestamp: int | None = None) -> dict[str, str]:
+    """Options of Spark's Kafka source for one subscribed topic.
+
+    ``starting_timestamp`` (epoch milliseconds) starts every partition at
+    its first offset at or after that time.
+    """
     opts = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "failOnDataLoss": "true"}
     if starting_offsets is not None:
         opts["startingOffsets"] = starting_offsets
+    if starting_timestamp is not None:
+        opts["startingTimestamp"] = str(int(starting_timestamp))
+        opts["startingOffsetsByTimestampStrategy"] = "latest"
     if max_offsets_per_trigger is not None:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     if min_partitions is not None:

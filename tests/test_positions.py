@@ -69,3 +69,15 @@ def test_gap_report_across_blocks(spark):
     msgs = spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset bigint")
     got = sorted((r.gap_from, r.gap_until, r.missing) for r in offset_gap_report(msgs, block=4).collect())
     assert got == [(3, 5, 2), (7, 9, 2), (10, 17, 7), (19, 40, 21)]
+
+
+def test_kafka_starting_offsets(spark):
+    import json
+
+    from flowetl.sources.messages import kafka_stream_options, starting_offsets
+
+    pos = spark.createDataFrame([(0, 10), (3, 7)], "partition int, from_offset bigint")
+    assert json.loads(starting_offsets("flows", pos)) == {"flows": {"0": 10, "3": 7}}
+    assert starting_offsets("flows", pos.limit(0)) == "latest"
+    opts = kafka_stream_options("b:9092", "flows", starting_timestamp=1770595200000)
+    assert opts["subscribe"] == "flows" and opts["startingTimestamp"] == "1770595200000"
