@@ -18,6 +18,7 @@ from flowetl.functions.timing import batch_start
 from flowetl.layout import Layout
 from flowetl.operators import parse as P
 from flowetl.operators import positions as O
+from flowetl.operators.joins import join_small
 from flowetl.operators.privacy import anonymize_table, parse_flag
 from flowetl.plans import common
 from flowetl.sinks.files import read_batch_folders, write_batch_folders
@@ -145,7 +146,8 @@ def _ingest(spark: SparkSession, tables_dir: str, purpose: str, *, sink: str, pa
     job = IngestJob(
         topic=common.MAIN_TOPIC, checkpoint=f"{run}/checkpoint", output=output,
         quarantine_path=f"{run}/quarantine", ledger_path=f"{run}/ledger", group=group,
-        sink=sink, parse=parse, anonymize=flag, key=key, layout=lay, reports_path=f"{run}/reports",
+        sink=sink, parse=parse, anonymize=flag, key=key if key is not None else common.key(spark),
+        layout=lay, reports_path=f"{run}/reports",
     )
     stream = messages if messages is not None else stream_messages(spark, common.MAIN_TOPIC, path=dump_glob(tables_dir))
     run_to_completion(job.start(spark, stream))
@@ -181,7 +183,7 @@ def resume_stream(spark: SparkSession, tables_dir: str, group: str, topic: str =
         return stream_messages(spark, topic, brokers=brokers, starting_offsets=starting_offsets(topic, positions))
     positions = positions.withColumnRenamed("from_offset", "_from")
     stream = stream_messages(spark, topic, path=dump_glob(tables_dir))
-    joined = stream.join(F.broadcast(positions), "partition", "left")
+    joined = join_small(stream, positions, ["partition"], "left")
     return joined.where(F.col("offset") >= F.coalesce(F.col("_from"), F.lit(-(2**63)))).select(*stream.columns)
 
 
@@ -253,3 +255,31 @@ def key_exposure_check(spark: SparkSession, tables_dir: str, key: str | None = N
     settings = " ".join(f"{a}={b}" for a, b in spark.sparkContext.getConf().getAll())
     rows.append(("settings", any(f in settings for f in forms)))
     return spark.createDataFrame(rows, "place string, exposed boolean")
+
+
+def offset_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hourly batch and partition: positions and message count, written as a ledger table."""
+    db = new_database(spark, "offset_ledger")
+    ledger = O.offset_ledger(common.messages(spark, tables_dir))
+    ledger.write.format("parquet").partitionBy("topic").saveAsTable(f"{db}.offset_ledger")
+    return spark.table(f"{db}.offset_ledger").select(
+        "topic", "partition", "batch_start", "from_offset", "until_offset", "messages")
+
+
+def start_from_latest(spark: SparkSession, tables_dir: str, at: str = "2026-02-09 00:00:00",
+                      topic: str = common.MAIN_TOPIC) -> DataFrame:
+    """Messages a new run starting at ``at`` (UTC) reads, with each hourly batch's start recorded.
+
+    Every partition starts at its first offset at or after ``at``; stored
+    positions are not consulted. The positions of every batch read go to a
+    ledger, so a later run can resume from them.
+    """
+    from flowetl.plans.positions import _utc_instant
+
+    msgs = common.messages(spark, tables_dir, topic)
+    starts = O.start_positions_at(msgs, _utc_instant(at)).select("partition", "from_offset")
+    read = O.resume_from_offsets(msgs.select("topic", "partition", "offset", "timestamp"), starts)
+    path = new_run_dir(spark, "start_from_latest")
+    ledger = O.offset_ledger(read).withColumn("run", F.lit(run_name(path))).withColumn("batch", F.col("batch_start").cast("string"))
+    write_ledger(ledger, f"{path}/ledger")
+    return distinct_messages(read.select("topic", "partition", "offset"))
