@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowetl.functions.timing import batch_start
 from flowetl.layout import FLOW, Layout
-from flowetl.operators.parse import COORDS, parse_lenient, parse_strict, with_fields, width_filter
+from flowetl.operators.parse import COORDS, parse_lenient, parse_strict, with_fields
 from flowetl.operators.privacy import anonymize_table
 from flowetl.sources.messages import distinct_messages
 
@@ -65,7 +65,3 @@ def batch_preview(messages: DataFrame, key: str, layout: Layout = FLOW, seconds:
     first = typed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= rows).drop("_rank", "topic")
     return anonymize_table(first, "y", key, layout.key_column)
 
-
-def accepted_width(messages: DataFrame, layout: Layout = FLOW) -> DataFrame:
-    """Fields of messages with exactly the layout's width."""
-    return width_filter(with_fields(messages), layout.width)

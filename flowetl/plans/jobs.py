@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowetl.functions.timing import batch_start
-from flowetl.layout import Layout
 from flowetl.operators import parse as P
 from flowetl.operators import positions as O
 from flowetl.operators.joins import join_small

@@ -87,6 +87,3 @@ def read_flows_by_date_range(spark: SparkSession, path: str, first: str, last: s
     dates = [d.strftime("%Y-%m-%d") for d in days]
     return read_batch_folders(spark, path, layout, anonymized, dates)
 
-
-def empty_like(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
