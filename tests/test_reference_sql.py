@@ -34,3 +34,19 @@ def test_matches_reference_sql(spark, small, con, name):
     assert df.columns == cols
     only_spark, only_duck = diff(got, want)
     assert not only_spark and not only_duck, (only_spark[:2], only_duck[:2])
+
+
+TIME_SENSITIVE = ["batch_row_count", "count_by_load_date", "late_arrival_report", "rejection_reasons_by_day",
+                  "offsets_at_time", "start_from_latest", "render_offset_text", "epoch_to_timestamp"]
+
+
+@pytest.mark.parametrize("name", TIME_SENSITIVE)
+def test_results_do_not_depend_on_session_time_zone(spark, small, con, name):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = spark_rows(job(name)(spark, small))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    only_spark, only_duck = diff(got, duck_rows(con, SQL[name]))
+    assert not only_spark and not only_duck
