@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""DuckDB SQL stating what some jobs return.
 
 Each ``<job>.sql`` file computes, over the tables registered as views under
 their names, the same result as the job of that name. The tests run both and
@@ -13,6 +13,6 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL text."""
     return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}

@@ -1,4 +1,4 @@
--- accepted_rejected_reconciliation: reference result in DuckDB SQL over the tables registered as views.
+-- accepted_rejected_reconciliation: expected result, in DuckDB SQL over the tables registered as views under their names.
 WITH msg AS (
   SELECT DISTINCT topic, "partition", "offset", "key", value, "timestamp"
   FROM flow_messages

@@ -1,4 +1,4 @@
--- consumer_lag: reference result in DuckDB SQL over the tables registered as views.
+-- consumer_lag: expected result, in DuckDB SQL over the tables registered as views under their names.
 WITH s AS (
   SELECT mzxid, znode_path, data, mtime,
     split_part(znode_path, '/', 3) AS group_id, split_part(znode_path, '/', 5) AS topic,

@@ -1,4 +1,4 @@
--- hot_key_report: reference result in DuckDB SQL over the tables registered as views.
+-- hot_key_report: expected result, in DuckDB SQL over the tables registered as views under their names.
 WITH d AS (SELECT DISTINCT topic, "partition", "offset", "key" FROM flow_messages),
 t AS (SELECT topic, count(*) AS total FROM d GROUP BY 1),
 k AS (SELECT topic, "key", count(*) AS messages FROM d WHERE "key" IS NOT NULL GROUP BY 1, 2),

@@ -1,4 +1,4 @@
--- offset_gap_report: reference result in DuckDB SQL over the tables registered as views.
+-- offset_gap_report: expected result, in DuckDB SQL over the tables registered as views under their names.
 WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM flow_messages),
 n AS (
   SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt FROM d

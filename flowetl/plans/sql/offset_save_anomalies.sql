@@ -1,4 +1,4 @@
--- offset_save_anomalies: reference result in DuckDB SQL over the tables registered as views.
+-- offset_save_anomalies: expected result, in DuckDB SQL over the tables registered as views under their names.
 WITH s AS (
   SELECT mzxid, znode_path, data, split_part(znode_path, '/', 5) AS topic,
     string_split(data, ',') AS entries

@@ -1,4 +1,4 @@
--- start_from_latest: reference result in DuckDB SQL over the tables registered as views.
+-- start_from_latest: expected result, in DuckDB SQL over the tables registered as views under their names.
 WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM flow_messages WHERE topic = 'mobile-flows'),
 st AS (
   SELECT "partition", coalesce(min("offset") FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2026-02-09 00:00:00+00'), max("offset") + 1) AS s

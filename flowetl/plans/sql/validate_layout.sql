@@ -1,4 +1,4 @@
--- validate_layout: reference result in DuckDB SQL over the tables registered as views.
+-- validate_layout: expected result, in DuckDB SQL over the tables registered as views under their names.
 WITH r AS (SELECT DISTINCT layout, ordinal, column_name, field_index, data_type FROM record_layouts),
 agg AS (
   SELECT layout, count(*) AS n, max(field_index) + 1 AS width,

@@ -1,4 +1,4 @@
--- validate_settings: reference result in DuckDB SQL over the tables registered as views.
+-- validate_settings: expected result, in DuckDB SQL over the tables registered as views under their names.
 WITH l AS (
   SELECT run_name, setting, arg_max(value, set_at) AS value FROM job_settings GROUP BY 1, 2
 ),

@@ -1,13 +1,13 @@
-"""Each job with reference SQL returns exactly what the SQL returns in DuckDB."""
+"""Each job with expected-result SQL returns exactly what the SQL returns in DuckDB."""
 
 import pytest
 
 from flowetl.plans import checks, feed, jobs, positions, reports
-from flowetl.plans.sql import reference_sql
+from flowetl.plans.sql import result_sql
 from tests.compare import diff, duck, duck_rows, spark_rows
 
 MODULES = [feed, reports, positions, checks, jobs]
-SQL = reference_sql()
+SQL = result_sql()
 
 
 def job(name):
@@ -26,7 +26,7 @@ def con(small):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, small, con, name):
+def test_matches_result_sql(spark, small, con, name):
     df = job(name)(spark, small)
     got = spark_rows(df)
     want = duck_rows(con, SQL[name])
