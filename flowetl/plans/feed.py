@@ -71,8 +71,12 @@ def parse_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages the strict parse refuses, with reason and offending columns."""
-    return P.rejected_records(_distinct_raw(spark, tables_dir), common.layout(spark, tables_dir))
+    """Messages the strict parse refuses, with reason and offending columns.
+
+    Refusals are decided on the scan side and only the refused messages'
+    narrow rows are de-duplicated, so payloads never cross a shuffle.
+    """
+    return distinct_messages(P.rejected_records(_all(spark, tables_dir), common.layout(spark, tables_dir)))
 
 
 def parse_legacy_layout(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -123,13 +123,14 @@ def route_by_mode(spark: SparkSession, tables_dir: str, key: str | None = None)
 def backfill_dump_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A whole archived dump loaded in one batch, replacing the load dates it covers.
 
-    Refused messages go to a quarantine table with their reasons.
+    Refused messages go to a quarantine table with their reasons; they are
+    picked out on the scan side, so only their narrow rows are shuffled.
     """
     lay = common.layout(spark, tables_dir)
     db = new_database(spark, "backfill")
-    msgs = distinct_messages(common.messages(spark, tables_dir).select(*P.COORDS, "value", "timestamp"))
-    replace_dates(spark, P.parse_lenient(msgs, lay), f"{db}.flow_records", lay.date_column)
-    refused = P.quarantine(msgs, lay.width, keep=["timestamp"])
+    raw = common.messages(spark, tables_dir).select(*P.COORDS, "value", "timestamp")
+    replace_dates(spark, P.parse_lenient(distinct_messages(raw), lay), f"{db}.flow_records", lay.date_column)
+    refused = distinct_messages(P.quarantine(raw, lay.width, keep=["timestamp"]))
     refused.write.mode("append").format("parquet").saveAsTable(f"{db}.flow_quarantine")
     return spark.table(f"{db}.flow_records").select(*lay.names)
 
