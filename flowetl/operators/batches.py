@@ -63,5 +63,7 @@ def batch_preview(messages: DataFrame, key: str, layout: Layout = FLOW, seconds:
     typed = distinct_messages(parse_lenient(with_batch(messages, seconds), layout, keep=["batch_start"]))
     w = Window.partitionBy("batch_start").orderBy("partition", "offset")
     first = typed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= rows).drop("_rank", "topic")
-    return anonymize_table(first, "y", key, layout.key_column)
+    shown = anonymize_table(first, "y", key, layout.key_column)
+    rest = [c for c in shown.columns if c not in ("batch_start", "partition", "offset")]
+    return shown.select("batch_start", "partition", "offset", *rest)
 

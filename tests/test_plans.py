@@ -1,7 +1,5 @@
 """Shapes of the physical plans: the parse path stays JVM-side and shuffle-free."""
 
-from pyspark.sql import functions as F
-
 from flowetl.layout import FLOW
 from flowetl.operators import parse as P
 from flowetl.plans import feed
@@ -48,4 +46,3 @@ def test_aggregates_are_partial_before_exchange(spark, small):
     plan = executed(reports.daily_volume_by_site(spark, small))
     assert "SortAggregate" not in plan
     assert plan.count("HashAggregate") >= 4
-    assert F is not None

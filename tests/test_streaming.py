@@ -5,8 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
-
 from flowetl.layout import FLOW
 from flowetl.sinks.files import read_batch_folders
 from flowetl.sources.messages import ENVELOPE, stream_messages
@@ -160,4 +158,3 @@ def test_file_source_keeps_only_the_topic(spark, run):
     write_input(spark, folder, [message(0, 0, payload()), (b"k", payload(), "other", 0, 0, dt.datetime(2026, 2, 3))])
     ingest(spark, job(run), folder)
     assert read_batch_folders(spark, f"{run}/out").count() == 1
-    assert F is not None
