@@ -57,7 +57,7 @@ def batch_directory_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     lay = common.layout(spark, tables_dir)
     path = new_run_dir(spark, "batch_directory_sink")
     records = P.parse_lenient(archived_batches(spark, tables_dir, run_name(path)), lay, keep=["batch"])
-    write_batch_folders(records, path, F.col("batch"), lay.date_column)
+    write_batch_folders(records, path, F.col("batch"), lay.date_column, rebalance=True)
     return read_batch_folders(spark, path, lay)
 
 
@@ -68,7 +68,7 @@ def skip_empty_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_name(path)
     raw = archived_batches(spark, tables_dir, run)
     records = P.parse_lenient(raw, lay, keep=["batch"])
-    write_batch_folders(records, f"{path}/data", F.col("batch"), lay.date_column)
+    write_batch_folders(records, f"{path}/data", F.col("batch"), lay.date_column, rebalance=True)
     ledger = raw.groupBy("topic", "partition", "batch").agg(
         F.min("offset").alias("from_offset"), (F.max("offset") + F.lit(1)).alias("until_offset"),
         F.count(F.lit(1)).alias("messages"),

@@ -21,7 +21,7 @@ BATCH_COLUMN = "batch"
 
 
 def write_batch_folders(records: DataFrame, path: str, batch_id, date_column: str = "load_date",
-                        date_from: str = "row") -> None:
+                        date_from: str = "row", rebalance: bool = False) -> None:
     """Write records as Snappy Parquet, replacing only the folders of their batches.
 
     ``batch_id`` is the batch's id text, or a Column giving each row's batch
@@ -29,6 +29,9 @@ def write_batch_folders(records: DataFrame, path: str, batch_id, date_column: st
     ``date_from="first_row"`` files a whole batch under the load date of its
     first record (smallest partition, then offset) instead of each row's.
     Coordinates, when present, are used for that choice and not written.
+    ``rebalance`` redistributes rows by folder first, so that adaptive
+    execution writes a few files of the advisory size per folder (use it
+    when one job writes many batches of an archive).
     """
     df = records.withColumn(BATCH_COLUMN, batch_id if isinstance(batch_id, Column) else F.lit(batch_id))
     if date_from == "first_row":
@@ -39,8 +42,11 @@ def write_batch_folders(records: DataFrame, path: str, batch_id, date_column: st
     elif date_from != "row":
         raise ValueError("date_from must be 'row' or 'first_row'")
     data_cols = [c for c in df.columns if c not in COORDINATES]
+    df = df.select(*data_cols)
+    if rebalance:
+        df = df.hint("rebalance", date_column, BATCH_COLUMN)
     (
-        df.select(*data_cols)
+        df
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")

@@ -61,10 +61,14 @@ def append_batch(spark: SparkSession, records: DataFrame, table: str, batch_id,
                  date_column: str = "load_date") -> None:
     """Append batches to ``table``; writing the same batch again replaces it.
 
-    ``batch_id`` is one batch's id text, or a Column giving each row's batch.
+    ``batch_id`` is one batch's id text, or a Column giving each row's batch;
+    in the latter case (many batches of an archive in one job) rows are
+    redistributed by partition first so each gets files of the advisory size.
     """
     df = records.withColumn(INGEST_BATCH, batch_id if isinstance(batch_id, Column) else F.lit(batch_id))
     df = df.select(*[c for c in df.columns if c not in ("topic", "partition", "offset")])
+    if isinstance(batch_id, Column):
+        df = df.hint("rebalance", date_column, INGEST_BATCH)
     if not table_exists(spark, table):
         (
             df.write.format("parquet").option("compression", "snappy")
@@ -77,12 +81,19 @@ def append_batch(spark: SparkSession, records: DataFrame, table: str, batch_id,
         df.select(*cols).write.insertInto(table, overwrite=True)
 
 
-def replace_dates(spark: SparkSession, records: DataFrame, table: str, date_column: str = "load_date") -> None:
+def replace_dates(spark: SparkSession, records: DataFrame, table: str, date_column: str = "load_date",
+                  rebalance: bool = True) -> None:
     """Write records into ``table``, replacing only the load-date partitions they hold.
 
-    Running the same load twice leaves the same table.
+    Running the same load twice leaves the same table. With ``rebalance``
+    the rows are redistributed by load date first, and adaptive execution
+    sizes the write tasks: small days are merged into one task and a day
+    holding most rows is split over many, so each day gets a few files of
+    the advisory size instead of one small file per upstream task.
     """
     records = records.select(*[c for c in records.columns if c not in ("topic", "partition", "offset")])
+    if rebalance:
+        records = records.hint("rebalance", date_column)
     if not table_exists(spark, table):
         (
             records.write.format("parquet").option("compression", "snappy")
