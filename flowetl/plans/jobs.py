@@ -239,8 +239,9 @@ def key_exposure_check(spark: SparkSession, tables_dir: str, key: str | None = N
     """Whether the anonymisation key shows in the plans of an anonymising job.
 
     Builds the anonymised record plan over the feed and searches every
-    explain mode's text, and the session's settings, for the key and its
-    hex form. One row per place looked at, ``exposed`` false when clean.
+    explain mode's text, the session's settings and the error of a failing
+    decryption for the key and its hex form. One row per place looked at,
+    ``exposed`` false when clean.
     """
     k = common.key(spark, key)
     lay = common.layout(spark, tables_dir)
@@ -254,6 +255,17 @@ def key_exposure_check(spark: SparkSession, tables_dir: str, key: str | None = N
         rows.append((f"plan:{mode}", any(f in buf.getvalue() for f in forms)))
     settings = " ".join(f"{a}={b}" for a, b in spark.sparkContext.getConf().getAll())
     rows.append(("settings", any(f in settings for f in forms)))
+    # Decrypting the feed's clear subscriber texts without the try form fails;
+    # the error text is what an operator would see in a failed job.
+    failing = P.parse_lenient(common.messages(spark, tables_dir), lay, only=[lay.key_column]).select(
+        F.aes_decrypt(F.unbase64(F.col(lay.key_column).cast("string")), F.lit(k), F.lit("ECB"), F.lit("PKCS"))
+    )
+    try:
+        failing.write.format("noop").mode("overwrite").save()
+        message = ""
+    except Exception as error:
+        message = str(error)
+    rows.append(("error_message", any(f in message for f in forms)))
     return spark.createDataFrame(rows, "place string, exposed boolean")
 
 

@@ -84,3 +84,11 @@ def test_shared_tokens(spark, small, accepted):
     got = {r.msisdn: (r.raw_texts, r.messages) for r in df.collect()}
     assert got == want
     assert df.where(decrypt_column(F.col("token"), KEY) != F.col("msisdn").cast("string")).count() == 0
+
+
+def test_key_exposure_check_finds_nothing(spark, small):
+    from flowetl.plans import jobs
+
+    rows = jobs.key_exposure_check(spark, small, KEY).collect()
+    assert {r.place for r in rows} >= {"plan:extended", "plan:formatted", "settings", "error_message"}
+    assert not any(r.exposed for r in rows)
