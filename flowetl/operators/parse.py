@@ -112,47 +112,32 @@ def strict_ok(layout: Layout = FLOW, fields: Column | None = None) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def parse_lenient(messages: DataFrame, layout: Layout = FLOW, keep: list[str] | None = None,
-                  only: list[str] | None = None) -> DataFrame:
-    """Typed records of messages with exactly the layout's width; bad numbers become 0.
-
-    Returns the coordinates, the ``keep`` columns and the layout's typed
-    columns (or the ``only`` subset).
-    """
+def lenient_records(split: DataFrame, layout: Layout = FLOW, keep: list[str] | None = None,
+                    only: list[str] | None = None) -> DataFrame:
+    """Typed records from the output of :func:`with_fields` (exact width, bad numbers as 0)."""
     keep = [c for c in (keep or []) if c not in COORDS]
-    df = width_filter(with_fields(messages, keep), layout.width)
-    return df.select(*COORDS, *keep, *typed_columns(layout, only=only))
+    return width_filter(split, layout.width).select(*COORDS, *keep, *typed_columns(layout, only=only))
 
 
-def parse_strict(messages: DataFrame, layout: Layout = FLOW, keep: list[str] | None = None,
-                 on_error: str = "reject", only: list[str] | None = None) -> DataFrame:
-    """Typed records of messages whose numeric fields are all well formed.
-
-    ``on_error="reject"`` drops refused messages (see :func:`rejected_records`);
-    ``on_error="fail"`` stops the job at the first refused message.
-    """
+def strict_records(split: DataFrame, layout: Layout = FLOW, keep: list[str] | None = None,
+                   on_error: str = "reject", only: list[str] | None = None) -> DataFrame:
+    """Typed records from the output of :func:`with_fields` whose numbers are all well formed."""
     keep = [c for c in (keep or []) if c not in COORDS]
-    df = with_fields(messages, keep)
     ok = strict_ok(layout)
     if on_error == "fail":
-        df = df.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(F.concat(
+        df = split.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(F.concat(
             F.lit("malformed flow record at "), F.col("topic"), F.lit("/"),
             F.col("partition").cast("string"), F.lit("@"), F.col("offset").cast("string")))))
     elif on_error == "reject":
-        df = df.where(ok)
+        df = split.where(ok)
     else:
         raise ValueError("on_error must be 'reject' or 'fail'")
     return df.select(*COORDS, *keep, *typed_columns(layout, only=only))
 
 
-def rejected_records(messages: DataFrame, layout: Layout = FLOW, keep: list[str] | None = None) -> DataFrame:
-    """Messages the strict parse refuses: reason, field count and offending columns.
-
-    Reasons are ``null_payload``, ``too_few_fields`` and ``bad_number``. No
-    payload text is reported.
-    """
+def rejections(split: DataFrame, layout: Layout = FLOW, keep: list[str] | None = None) -> DataFrame:
+    """Refusals of the strict parse from the output of :func:`with_fields`."""
     keep = [c for c in (keep or []) if c not in COORDS]
-    df = with_fields(messages, keep).where(~strict_ok(layout))
     reason = (
         F.when(F.col("fields").isNull(), F.lit("null_payload"))
         .when(F.size("fields") < F.lit(layout.width), F.lit("too_few_fields"))
@@ -161,7 +146,9 @@ def rejected_records(messages: DataFrame, layout: Layout = FLOW, keep: list[str]
     bad = F.when(reason == F.lit("bad_number"), bad_columns(layout)).otherwise(
         F.array().cast("array<string>")
     )
-    return df.select(*COORDS, *keep, reason.alias("reason"), F.col("field_count"), bad.alias("bad_columns"))
+    return split.where(~strict_ok(layout)).select(
+        *COORDS, *keep, reason.alias("reason"), F.col("field_count"), bad.alias("bad_columns")
+    )
 
 
 def width_reason(width: int = FLOW.width) -> Column:
@@ -173,12 +160,45 @@ def width_reason(width: int = FLOW.width) -> Column:
     )
 
 
-def quarantine(messages: DataFrame, width: int = FLOW.width, keep: list[str] | None = None) -> DataFrame:
-    """Messages the lenient parse drops, with reason and field count (no payload)."""
+def width_refusals(split: DataFrame, width: int = FLOW.width, keep: list[str] | None = None) -> DataFrame:
+    """Refusals of the lenient parse from the output of :func:`with_fields` (no payload)."""
     keep = [c for c in (keep or []) if c not in COORDS]
-    df = with_fields(messages, keep)
     reason = width_reason(width)
-    return df.where(reason.isNotNull()).select(
+    return split.where(reason.isNotNull()).select(
         *COORDS, *keep, reason.alias("reason"), F.col("field_count"),
         F.array().cast("array<string>").alias("bad_columns"),
     )
+
+
+def parse_lenient(messages: DataFrame, layout: Layout = FLOW, keep: list[str] | None = None,
+                  only: list[str] | None = None) -> DataFrame:
+    """Typed records of messages with exactly the layout's width; bad numbers become 0.
+
+    Returns the coordinates, the ``keep`` columns and the layout's typed
+    columns (or the ``only`` subset).
+    """
+    return lenient_records(with_fields(messages, keep), layout, keep, only)
+
+
+def parse_strict(messages: DataFrame, layout: Layout = FLOW, keep: list[str] | None = None,
+                 on_error: str = "reject", only: list[str] | None = None) -> DataFrame:
+    """Typed records of messages whose numeric fields are all well formed.
+
+    ``on_error="reject"`` drops refused messages (see :func:`rejected_records`);
+    ``on_error="fail"`` stops the job at the first refused message.
+    """
+    return strict_records(with_fields(messages, keep), layout, keep, on_error, only)
+
+
+def rejected_records(messages: DataFrame, layout: Layout = FLOW, keep: list[str] | None = None) -> DataFrame:
+    """Messages the strict parse refuses: reason, field count and offending columns.
+
+    Reasons are ``null_payload``, ``too_few_fields`` and ``bad_number``. No
+    payload text is reported.
+    """
+    return rejections(with_fields(messages, keep), layout, keep)
+
+
+def quarantine(messages: DataFrame, width: int = FLOW.width, keep: list[str] | None = None) -> DataFrame:
+    """Messages the lenient parse drops, with reason and field count (no payload)."""
+    return width_refusals(with_fields(messages, keep), width, keep)

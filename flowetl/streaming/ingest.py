@@ -31,10 +31,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowetl.layout import FLOW, Layout
-from flowetl.operators.parse import COORDS, parse_lenient, parse_strict, quarantine, rejected_records
+from flowetl.operators.parse import lenient_records, rejections, strict_records, width_refusals, with_fields
 from flowetl.operators.privacy import anonymize_table, parse_flag
 from flowetl.sinks.files import write_batch_folders
 from flowetl.sinks.tables import append_batch, claim_table, write_ledger
+from flowetl.sources.messages import distinct_messages
 
 
 @dataclass
@@ -78,16 +79,17 @@ class IngestJob:
 
     def _handle(self, spark: SparkSession, run_id: Callable[[], str]):
         def handle(batch: DataFrame, batch_id: int) -> None:
-            label = f"{run_id()}-{batch_id:010d}"
-            msgs = batch.dropDuplicates(COORDS) if self.deduplicate else batch
-            msgs = msgs.persist(StorageLevel.MEMORY_AND_DISK)
+            run = run_id()
+            label = f"{run}-{batch_id:010d}"
+            msgs = distinct_messages(batch) if self.deduplicate else batch
+            split = with_fields(msgs, keep=["timestamp"]).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 if self.parse == "lenient":
-                    records = parse_lenient(msgs, self.layout)
-                    refused = quarantine(msgs, self.layout.width, keep=["timestamp"])
+                    records = lenient_records(split, self.layout)
+                    refused = width_refusals(split, self.layout.width, keep=["timestamp"])
                 else:
-                    records = parse_strict(msgs, self.layout)
-                    refused = rejected_records(msgs, self.layout, keep=["timestamp"])
+                    records = strict_records(split, self.layout)
+                    refused = rejections(split, self.layout, keep=["timestamp"])
                 records = anonymize_table(records, self.anonymize, self.key, self.layout.key_column)
                 if not records.isEmpty():
                     if self.sink == "folders":
@@ -95,10 +97,10 @@ class IngestJob:
                     else:
                         append_batch(spark, records, self.output, label, self.checkpoint, self.layout.date_column)
                     if self.reports_path is not None:
-                        self._reports(records, label)
-                tagged = refused.withColumn("run", F.lit(run_id())).withColumn("batch", F.lit(batch_id))
+                        self._reports(records, run, label)
+                tagged = refused.withColumn("run", F.lit(run)).withColumn("batch", F.lit(batch_id))
                 write_ledger(tagged, self.quarantine_path)
-                ledger = msgs.groupBy("topic", "partition").agg(
+                ledger = split.groupBy("topic", "partition").agg(
                     F.min("offset").alias("from_offset"),
                     (F.max("offset") + F.lit(1)).alias("until_offset"),
                     F.count(F.lit(1)).alias("messages"),
@@ -106,27 +108,29 @@ class IngestJob:
                     F.lit(self.group).alias("group"), "topic", "partition",
                     F.lit(self.checkpoint).alias("checkpoint_id"), F.lit(batch_id).cast("bigint").alias("batch_id"),
                     "from_offset", "until_offset", "messages", F.current_timestamp().alias("recorded_at"),
-                    F.lit(run_id()).alias("run"), F.lit(batch_id).alias("batch"),
+                    F.lit(run).alias("run"), F.lit(batch_id).alias("batch"),
                 )
                 write_ledger(ledger, self.ledger_path)
                 if self.after_write is not None:
                     self.after_write(batch_id)
             finally:
-                msgs.unpersist()
+                split.unpersist()
 
         return handle
 
-    def _reports(self, records: DataFrame, label: str) -> None:
-        """Per-batch counts per load date and a preview, written beside the ledger."""
+    def _reports(self, records: DataFrame, run: str, label: str) -> None:
+        """Per-batch counts per load date and a tokenised preview, written beside the ledger."""
         date = self.layout.date_column
         counts = records.groupBy(F.col(date).alias("load_date")).agg(F.count(F.lit(1)).alias("count"))
-        write_ledger(counts.withColumn("run", F.lit(label.split("-")[0])).withColumn("batch", F.lit(label)),
+        write_ledger(counts.withColumn("run", F.lit(run)).withColumn("batch", F.lit(label)),
                      f"{self.reports_path}/counts")
         preview = records.orderBy("partition", "offset").limit(self.preview_rows)
         if not parse_flag(self.anonymize):
-            preview = anonymize_table(preview, "y", self.key, self.layout.key_column) if self.key else preview.drop(
-                self.layout.key_column)
-        write_ledger(preview.withColumn("run", F.lit(label.split("-")[0])).withColumn("batch", F.lit(label)),
+            if self.key is not None:
+                preview = anonymize_table(preview, "y", self.key, self.layout.key_column)
+            else:
+                preview = preview.drop(self.layout.key_column)
+        write_ledger(preview.withColumn("run", F.lit(run)).withColumn("batch", F.lit(label)),
                      f"{self.reports_path}/preview")
 
     def start(self, spark: SparkSession, messages: DataFrame):
