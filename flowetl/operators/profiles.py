@@ -190,10 +190,11 @@ def sentinel_rtt_report(messages: DataFrame, layout: Layout = FLOW, sentinel: in
 def subscriber_counts(messages: DataFrame, key: str, layout: Layout = FLOW) -> DataFrame:
     """Distinct subscribers per load date, by clear number and by token.
 
-    The token is computed once per distinct number per date (after a
-    partial de-duplication) rather than once per message.
+    Copies of a message cannot change a distinct count, so no
+    de-duplication on coordinates is needed. The token is computed once per
+    distinct (date, number) pair rather than once per message.
     """
-    df = distinct_messages(parse_lenient(messages, layout, only=[layout.date_column, layout.key_column]))
+    df = parse_lenient(messages, layout, only=[layout.date_column, layout.key_column])
     pairs = df.select(F.col(layout.date_column).alias("load_date"), F.col(layout.key_column).alias("m")).distinct()
     return pairs.withColumn("t", encrypt_column(F.col("m"), key)).groupBy("load_date").agg(
         F.count_distinct("m").alias("subscribers"), F.count_distinct("t").alias("tokens")
