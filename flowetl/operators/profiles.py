@@ -224,3 +224,33 @@ def shared_token_report(messages: DataFrame, key: str, layout: Layout = FLOW) ->
         F.count_distinct("raw").alias("raw_texts"), F.count(F.lit(1)).alias("messages")
     ).where(F.col("raw_texts") >= 2)
     return out.select("msisdn", encrypt_column(F.col("msisdn"), key).alias("token"), "raw_texts", "messages")
+
+
+def rejections_by_probe(messages: DataFrame, layout: Layout = FLOW) -> DataFrame:
+    """Per probe and UTC arrival date: messages, strict acceptances and refusals by reason.
+
+    The probe is the first payload field read as the typed record reads it
+    (0 when unreadable, null for a null payload), so a probe that starts
+    sending broken records shows up on the day it starts.
+    """
+    probe = next(c for c in layout.columns if c.name == "probe_id")
+    split = with_fields(messages, ["timestamp"])
+    ok = strict_ok(layout)
+    reason = (
+        F.when(F.col("fields").isNull(), F.lit("null_payload"))
+        .when(F.size("fields") < F.lit(layout.width), F.lit("too_few_fields"))
+        .when(~ok, F.lit("bad_number"))
+    )
+    rows = distinct_messages(split.select(
+        *COORDS,
+        F.when(F.col("fields").isNotNull(), field_value(F.col("fields"), probe.field, probe.dtype)).alias("probe_id"),
+        utc_date(F.col("timestamp")).alias("arrival_date"),
+        reason.alias("reason"),
+    ))
+    return rows.groupBy("probe_id", "arrival_date").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("accepted"),
+        F.count(F.when(F.col("reason") == "null_payload", F.lit(1))).alias("null_payload"),
+        F.count(F.when(F.col("reason") == "too_few_fields", F.lit(1))).alias("too_few_fields"),
+        F.count(F.when(F.col("reason") == "bad_number", F.lit(1))).alias("bad_number"),
+    )

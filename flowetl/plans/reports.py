@@ -103,3 +103,8 @@ def shared_token_report(spark: SparkSession, tables_dir: str, key: str | None =
     """Subscriber numbers reached from several distinct raw texts."""
     return R.shared_token_report(common.messages(spark, tables_dir), common.key(spark, key),
                                  common.layout(spark, tables_dir))
+
+
+def rejections_by_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per probe and arrival day: messages, strict acceptances and refusals by reason."""
+    return R.rejections_by_probe(common.messages(spark, tables_dir), common.layout(spark, tables_dir))
