@@ -62,21 +62,26 @@ def batch_directory_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def skip_empty_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per hourly batch: files only when records were accepted; the ledger advances always."""
+    """Per hourly batch: files only when records were accepted; the ledger advances always.
+
+    Only the record write needs whole payloads de-duplicated; the ledger and
+    the per-batch counts are computed from narrow scan-side projections.
+    """
     lay = common.layout(spark, tables_dir)
     path = new_run_dir(spark, "skip_empty_batches")
     run = run_name(path)
-    raw = archived_batches(spark, tables_dir, run)
-    records = P.parse_lenient(raw, lay, keep=["batch"])
+    records = P.parse_lenient(archived_batches(spark, tables_dir, run), lay, keep=["batch"])
     write_batch_folders(records, f"{path}/data", F.col("batch"), lay.date_column, rebalance=True)
-    ledger = raw.groupBy("topic", "partition", "batch").agg(
+    msgs = common.messages(spark, tables_dir).withColumn(
+        "batch_start", batch_start(F.col("timestamp"), BATCH_SECONDS)).withColumn("batch", hour_batch(run))
+    ledger = msgs.groupBy("topic", "partition", "batch").agg(
         F.min("offset").alias("from_offset"), (F.max("offset") + F.lit(1)).alias("until_offset"),
-        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("offset").alias("messages"),
     ).withColumn("run", F.lit(run))
     write_ledger(ledger, f"{path}/ledger")
-    flags = P.with_fields(raw, ["batch", "batch_start"]).select(
-        "batch", "batch_start", F.coalesce(F.size("fields") == F.lit(lay.width), F.lit(False)).alias("ok")
-    )
+    count = field_count_of(msgs)
+    flags = distinct_messages(msgs.select(
+        *P.COORDS, "batch", "batch_start", F.coalesce(count == F.lit(lay.width), F.lit(False)).alias("ok")))
     per_batch = flags.groupBy("batch", "batch_start").agg(
         F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("ok"), F.lit(1))).alias("accepted")
     )
@@ -91,6 +96,14 @@ def skip_empty_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def field_count_of(msgs: DataFrame) -> Column:
+    """Field count of each message's payload (null for a null payload)."""
+    from flowetl.functions.text import payload_text, scrub_newlines, split_fields
+
+    fields = split_fields(scrub_newlines(payload_text(F.col("value"))))
+    return F.when(fields.isNotNull(), F.size(fields))
+
+
 def table_append_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict records appended per hourly batch to catalog table ``flow_records``."""
     lay = common.layout(spark, tables_dir)
@@ -103,15 +116,19 @@ def table_append_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_by_mode(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
-    """The feed written clear and anonymised to two tables; rows per table and load date."""
+    """The feed written clear and anonymised to two tables; rows per table and load date.
+
+    The feed is parsed once: the anonymised table is derived from the clear
+    table just written, a columnar read instead of a second parse.
+    """
     k = common.key(spark, key)
     lay = common.layout(spark, tables_dir)
     db = new_database(spark, "route_by_mode")
     tables = {"n": f"{db}.flow_records_clear", "y": f"{db}.flow_records_anon"}
     msgs = distinct_messages(common.messages(spark, tables_dir).select(*P.COORDS, "value"))
-    records = P.parse_strict(msgs, lay)
-    for flag, table in tables.items():
-        replace_dates(spark, anonymize_table(records, flag, k, lay.key_column), table, lay.date_column)
+    replace_dates(spark, P.parse_strict(msgs, lay), tables["n"], lay.date_column)
+    clear = spark.table(tables["n"]).select(*lay.names)
+    replace_dates(spark, anonymize_table(clear, "y", k, lay.key_column), tables["y"], lay.date_column)
     counts = [
         spark.table(table).groupBy(lay.date_column).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(mode).alias("mode"), F.col(lay.date_column).alias("load_date"), "rows")
