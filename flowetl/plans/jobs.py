@@ -171,10 +171,16 @@ def _ingest(spark: SparkSession, tables_dir: str, purpose: str, *, sink: str, pa
     return job, run
 
 
+def ingest_lenient_to_path(spark: SparkSession, tables_dir: str) -> str:
+    """Run the lenient clear ingest stream to completion; return the folder it wrote."""
+    job, _ = _ingest(spark, tables_dir, "ingest_lenient_to_files", sink="folders", parse="lenient", flag="n")
+    return job.output
+
+
 def ingest_lenient_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lenient ingest stream: 45-field records, clear, into folders per load date and batch."""
-    job, _ = _ingest(spark, tables_dir, "ingest_lenient_to_files", sink="folders", parse="lenient", flag="n")
-    return read_batch_folders(spark, job.output, job.layout)
+    path = ingest_lenient_to_path(spark, tables_dir)
+    return read_batch_folders(spark, path, common.layout(spark, tables_dir))
 
 
 def ingest_lenient_anonymized_to_files(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
