@@ -7,18 +7,26 @@ loss of any one machine. Each run takes a fresh sub-folder of its own.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    Without one, jobs fall back to a folder inside the catalog's warehouse,
+    which tables already require to be shared storage.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_flowetl_work"
+        log.warning("spark.checkpoint.dir is not set; using %s", base)
     return base.rstrip("/")
 
 
@@ -27,14 +35,6 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/flowetl/{purpose}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``Dataset.checkpoint()`` write to the shared folder."""
-    base = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{base}/flowetl/rdd")
-    return base
-
-
 def new_database(spark: SparkSession, purpose: str) -> str:
     """Create a fresh catalog database stored in a new run folder; return its name."""
     location = new_run_dir(spark, purpose)
