@@ -10,6 +10,8 @@ of the batch: no shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -87,9 +89,7 @@ def read_flows_by_date_range(spark: SparkSession, path: str, first: str, last: s
     Only folders named by those exact dates are read; other spellings of the
     same days are different values and are left out.
     """
-    days = spark.range(1).select(
-        F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date")).alias("d")
-    ).first()["d"]
-    dates = [d.strftime("%Y-%m-%d") for d in days]
+    start, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    dates = [(start + dt.timedelta(days=i)).isoformat() for i in range((end - start).days + 1)]
     return read_batch_folders(spark, path, layout, anonymized, dates)
 
