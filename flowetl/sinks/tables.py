@@ -57,6 +57,26 @@ def claim_table(spark: SparkSession, table: str, checkpoint: str) -> None:
         raise RuntimeError(f"table {table} belongs to checkpoint {owner}; refusing new checkpoint {checkpoint}")
 
 
+def create_stream_table(spark: SparkSession, table: str, layout, anonymized: bool, checkpoint: str) -> None:
+    """Create the table a streamed ingest appends to, tied to its checkpoint, if it is missing.
+
+    Creating it up front, with the checkpoint recorded in the same
+    statement, leaves no moment where a crash could leave the table
+    without its owner.
+    """
+    if table_exists(spark, table):
+        return
+    cols = [(c.name, c.dtype) for c in layout.columns if c.name != layout.date_column]
+    if anonymized:
+        cols = [c for c in cols if c[0] != layout.key_column] + [(layout.key_column, "string")]
+    columns = ", ".join(f"`{n}` {t}" for n, t in cols)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}, `{layout.date_column}` string, `{INGEST_BATCH}` string) "
+        f"USING parquet PARTITIONED BY (`{layout.date_column}`, `{INGEST_BATCH}`) "
+        f"TBLPROPERTIES ('{CHECKPOINT_PROPERTY}' = '{checkpoint}')"
+    )
+
+
 def append_batch(spark: SparkSession, records: DataFrame, table: str, batch_id, checkpoint: str,
                  date_column: str = "load_date") -> None:
     """Append batches to ``table``; writing the same batch again replaces it.

@@ -34,7 +34,7 @@ from flowetl.layout import FLOW, Layout
 from flowetl.operators.parse import lenient_records, rejections, strict_records, width_refusals, with_fields
 from flowetl.operators.privacy import anonymize_table, parse_flag
 from flowetl.sinks.files import write_batch_folders
-from flowetl.sinks.tables import append_batch, claim_table, write_ledger
+from flowetl.sinks.tables import append_batch, claim_table, create_stream_table, write_ledger
 from flowetl.sources.messages import distinct_messages
 
 
@@ -76,6 +76,7 @@ class IngestJob:
             raise ValueError("parse must be 'lenient' or 'strict'")
         if self.sink == "table":
             claim_table(spark, self.output, self.checkpoint)
+            create_stream_table(spark, self.output, self.layout, parse_flag(self.anonymize), self.checkpoint)
 
     def _handle(self, spark: SparkSession, run_id: Callable[[], str]):
         def handle(batch: DataFrame, batch_id: int) -> None:
