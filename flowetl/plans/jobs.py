@@ -164,7 +164,7 @@ def _ingest(spark: SparkSession, tables_dir: str, purpose: str, *, sink: str, pa
         topic=common.MAIN_TOPIC, checkpoint=f"{run}/checkpoint", output=output,
         quarantine_path=f"{run}/quarantine", ledger_path=f"{run}/ledger", group=group,
         sink=sink, parse=parse, anonymize=flag, key=key if key is not None else common.key(spark),
-        layout=lay, reports_path=f"{run}/reports",
+        layout=lay, reports_path=f"{run}/reports", rebalance=True,
     )
     stream = messages if messages is not None else stream_messages(spark, common.MAIN_TOPIC, path=dump_glob(tables_dir))
     run_to_completion(job.start(spark, stream))

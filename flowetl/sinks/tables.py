@@ -78,16 +78,17 @@ def create_stream_table(spark: SparkSession, table: str, layout, anonymized: boo
 
 
 def append_batch(spark: SparkSession, records: DataFrame, table: str, batch_id, checkpoint: str,
-                 date_column: str = "load_date") -> None:
+                 date_column: str = "load_date", rebalance: bool | None = None) -> None:
     """Append batches to ``table``; writing the same batch again replaces it.
 
-    ``batch_id`` is one batch's id text, or a Column giving each row's batch;
-    in the latter case (many batches of an archive in one job) rows are
-    redistributed by partition first so each gets files of the advisory size.
+    ``batch_id`` is one batch's id text, or a Column giving each row's batch.
+    With ``rebalance`` (the default for a Column, when one job writes many
+    batches of an archive) rows are redistributed by partition first so each
+    partition gets files of the advisory size.
     """
     df = records.withColumn(INGEST_BATCH, batch_id if isinstance(batch_id, Column) else F.lit(batch_id))
     df = df.select(*[c for c in df.columns if c not in ("topic", "partition", "offset")])
-    if isinstance(batch_id, Column):
+    if rebalance if rebalance is not None else isinstance(batch_id, Column):
         df = df.hint("rebalance", date_column, INGEST_BATCH)
     if not table_exists(spark, table):
         (

@@ -46,6 +46,9 @@ class IngestJob:
     is a catalog table name). ``parse`` is ``"lenient"`` or ``"strict"``.
     ``interval_seconds=None`` processes what is available and stops
     (backfills, tests); otherwise a processing-time trigger runs until stopped.
+    ``rebalance`` redistributes a batch by load date before writing folders,
+    for batches large enough to hold many dates (a dump taken in one batch);
+    live micro-batches skip it to keep latency low.
     """
 
     topic: str
@@ -64,6 +67,7 @@ class IngestJob:
     date_from: str = "row"
     reports_path: str | None = None
     preview_rows: int = 20
+    rebalance: bool = False
     after_write: Callable[[int], None] | None = field(default=None, repr=False)
 
     def check(self, spark: SparkSession) -> None:
@@ -94,9 +98,11 @@ class IngestJob:
                 records = anonymize_table(records, self.anonymize, self.key, self.layout.key_column)
                 if not records.isEmpty():
                     if self.sink == "folders":
-                        write_batch_folders(records, self.output, label, self.layout.date_column, self.date_from)
+                        write_batch_folders(records, self.output, label, self.layout.date_column, self.date_from,
+                                            rebalance=self.rebalance)
                     else:
-                        append_batch(spark, records, self.output, label, self.checkpoint, self.layout.date_column)
+                        append_batch(spark, records, self.output, label, self.checkpoint, self.layout.date_column,
+                                     rebalance=self.rebalance)
                     if self.reports_path is not None:
                         self._reports(records, run, label)
                 tagged = refused.withColumn("run", F.lit(run)).withColumn("batch", F.lit(batch_id))
