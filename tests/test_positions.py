@@ -81,3 +81,15 @@ def test_kafka_starting_offsets(spark):
     assert starting_offsets("flows", pos.limit(0)) == "latest"
     opts = kafka_stream_options("b:9092", "flows", starting_timestamp=1770595200000)
     assert opts["subscribe"] == "flows" and opts["startingTimestamp"] == "1770595200000"
+
+
+def test_join_small_falls_back_to_shuffle_join(spark):
+    from flowetl.operators.joins import join_small
+
+    big = spark.createDataFrame([(p, o) for p in range(3) for o in range(5)], "partition int, offset bigint")
+    small = spark.createDataFrame([(0, 2), (1, 4)], "partition int, from_offset bigint")
+    broadcast = join_small(big, small, ["partition"], "left")
+    shuffled = join_small(big, small, ["partition"], "left", max_rows=1)
+    plan = shuffled._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" not in plan.lower()
+    assert sorted(broadcast.collect()) == sorted(shuffled.collect())
