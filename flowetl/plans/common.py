@@ -23,8 +23,15 @@ def messages(spark: SparkSession, tables_dir: str, topic: str | None = MAIN_TOPI
     return read_messages(spark, tables_dir, topic)
 
 
+_LAYOUTS: dict[tuple[str, str, str], Layout] = {}
+
+
 def layout(spark: SparkSession, tables_dir: str, name: str = "flow") -> Layout:
-    return load_layout(read_table(spark, tables_dir, "record_layouts"), name)
+    """The named layout of the folder's ``record_layouts`` table, loaded once per application."""
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), name)
+    if key not in _LAYOUTS:
+        _LAYOUTS[key] = load_layout(read_table(spark, tables_dir, "record_layouts"), name)
+    return _LAYOUTS[key]
 
 
 def key(spark: SparkSession, given: str | None = None) -> str:

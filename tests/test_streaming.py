@@ -158,3 +158,22 @@ def test_file_source_keeps_only_the_topic(spark, run):
     write_input(spark, folder, [message(0, 0, payload()), (b"k", payload(), "other", 0, 0, dt.datetime(2026, 2, 3))])
     ingest(spark, job(run), folder)
     assert read_batch_folders(spark, f"{run}/out").count() == 1
+
+
+def test_many_batches_over_dump_files(spark, small, run):
+    folder = f"{run}/in"
+    dump = spark.read.parquet(f"{small}/flow_messages.parquet")
+    dump.repartition(4, "partition").write.parquet(folder)
+    j = job(run, parse="strict", sink="folders")
+    query = j.start(spark, stream_messages(spark, TOPIC, path=folder, max_files_per_trigger=1))
+    run_to_completion(query)
+    ledger = spark.read.parquet(f"{run}/ledger")
+    assert ledger.select("batch_id").distinct().count() > 1
+    out = read_batch_folders(spark, f"{run}/out")
+    from flowetl.plans import feed
+
+    want = feed.parse_strict(spark, small).where("topic = 'mobile-flows'").count()
+    assert out.count() == want
+    rejected = spark.read.parquet(f"{run}/q").select("topic", "partition", "offset").distinct().count()
+    messages = dump.where("topic = 'mobile-flows'").select("topic", "partition", "offset").distinct().count()
+    assert want + rejected == messages
