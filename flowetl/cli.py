@@ -16,6 +16,9 @@ message is read::
 ``files`` is the lenient job writing folders per load date and batch,
 ``table`` the strict job appending to a catalog table, and ``routed`` the
 strict job writing clear or anonymised records to the table the flag picks.
+A new checkpoint starts at the latest offsets, at a group's stored positions
+(``--positions``) or at a time (``--start-at``); an existing checkpoint
+always resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -89,6 +92,14 @@ def build_job(mode: str, run: RunSettings, checkpoint: str, key: str | None, tab
     raise SystemExit(f"unknown mode {mode!r}")
 
 
+def start_millis(text: str) -> int:
+    """Epoch milliseconds of a UTC time written ``yyyy-MM-ddTHH:mm:ss``."""
+    moment = dt.datetime.fromisoformat(text)
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return int(moment.timestamp() * 1000)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="flowetl", description=__doc__.splitlines()[0])
     parser.add_argument("mode", choices=["files", "table", "routed"])
@@ -96,7 +107,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--settings", help="path of a job_settings table; default: spark.flowapp.* keys")
     parser.add_argument("--run", default="submitted", help="run name in the settings table")
     parser.add_argument("--table", help="catalog table for the table modes")
-    parser.add_argument("--positions", help="path of an offset_saves table to resume from (table mode)")
+    parser.add_argument("--positions", help="path of an offset_saves table to resume from")
+    parser.add_argument("--start-at", help="start a new checkpoint at this UTC time (yyyy-MM-ddTHH:mm:ss)")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"flowetl-{args.mode}").getOrCreate()
@@ -105,12 +117,19 @@ def main(argv: list[str] | None = None) -> None:
     run = resolve_settings(spark, settings, args.run)
     key = resolve_key(spark, None) if run.anonymize else None
     job = build_job(args.mode, run, args.checkpoint, key, args.table)
-    start = None
+    start, start_ms = None, None
+    if args.positions and args.start_at:
+        raise SystemExit("give either --positions or --start-at")
     if args.positions:
         stored = stored_offsets(spark.read.parquet(args.positions))
         mine = stored.where((F.col("group_id") == run.group_id) & (F.col("topic") == run.topic))
         start = starting_offsets(run.topic, mine.select("partition", "from_offset"))
-    stream = stream_messages(spark, run.topic, brokers=run.brokers, starting_offsets=start)
+    elif args.start_at:
+        start_ms = start_millis(args.start_at)
+    else:
+        start = "latest"
+    stream = stream_messages(spark, run.topic, brokers=run.brokers, starting_offsets=start,
+                             starting_timestamp=start_ms)
     query = job.start(spark, stream)
     query.awaitTermination()
 

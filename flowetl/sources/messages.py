@@ -117,11 +117,14 @@ def kafka_stream_options(brokers: str, topic: str, starting_offsets: str | None
 
 def stream_messages(spark: SparkSession, topic: str, *, path: str | None = None,
                     brokers: str | None = None, starting_offsets: str | None = None,
+                    starting_timestamp: int | None = None,
                     max_files_per_trigger: int | None = None,
                     max_offsets_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of one topic's messages in the envelope schema.
 
-    With ``brokers`` it subscribes to the topic through Spark's Kafka source.
+    With ``brokers`` it subscribes to the topic through Spark's Kafka source,
+    starting at ``starting_offsets`` (JSON, ``earliest`` or ``latest``) or at
+    ``starting_timestamp`` (epoch milliseconds) when the checkpoint is new.
     With ``path`` it streams archived Parquet dumps of the envelope (a folder
     that new files are added to) and keeps only the topic's rows; the fixed
     schema is given, never inferred.
@@ -129,7 +132,8 @@ def stream_messages(spark: SparkSession, topic: str, *, path: str | None = None,
     if brokers is not None:
         raw = (
             spark.readStream.format("kafka")
-            .options(**kafka_stream_options(brokers, topic, starting_offsets, max_offsets_per_trigger))
+            .options(**kafka_stream_options(brokers, topic, starting_offsets, max_offsets_per_trigger,
+                                            starting_timestamp=starting_timestamp))
             .load()
         )
         return raw.select(*[F.col(f.name).cast(f.dataType) for f in ENVELOPE.fields])

@@ -39,3 +39,9 @@ def test_runs_of_the_settings_table(spark):
     assert run.anonymize is False and run.interval_seconds == 5
     with pytest.raises(SystemExit, match="bad_flag"):
         resolve_settings(spark, settings, "routed-misflag")
+
+
+def test_start_time_in_millis():
+    from flowetl.cli import start_millis
+
+    assert start_millis("2026-02-09T00:00:00") == 1770595200000
