@@ -48,7 +48,9 @@ class IngestJob:
     (backfills, tests); otherwise a processing-time trigger runs until stopped.
     ``rebalance`` redistributes a batch by load date before writing folders,
     for batches large enough to hold many dates (a dump taken in one batch);
-    live micro-batches skip it to keep latency low.
+    live micro-batches skip it to keep latency low. ``on_error="fail"`` makes
+    the strict job stop at the first malformed record (the batch is not
+    committed and is read again on restart) instead of rejecting it.
     """
 
     topic: str
@@ -68,6 +70,7 @@ class IngestJob:
     reports_path: str | None = None
     preview_rows: int = 20
     rebalance: bool = False
+    on_error: str = "reject"
     after_write: Callable[[int], None] | None = field(default=None, repr=False)
 
     def check(self, spark: SparkSession) -> None:
@@ -78,6 +81,8 @@ class IngestJob:
             raise ValueError("sink must be 'folders' or 'table'")
         if self.parse not in ("lenient", "strict"):
             raise ValueError("parse must be 'lenient' or 'strict'")
+        if self.on_error not in ("reject", "fail"):
+            raise ValueError("on_error must be 'reject' or 'fail'")
         if self.sink == "table":
             claim_table(spark, self.output, self.checkpoint)
             create_stream_table(spark, self.output, self.layout, parse_flag(self.anonymize), self.checkpoint)
@@ -93,7 +98,7 @@ class IngestJob:
                     records = lenient_records(split, self.layout)
                     refused = width_refusals(split, self.layout.width, keep=["timestamp"])
                 else:
-                    records = strict_records(split, self.layout)
+                    records = strict_records(split, self.layout, on_error=self.on_error)
                     refused = rejections(split, self.layout, keep=["timestamp"])
                 records = anonymize_table(records, self.anonymize, self.key, self.layout.key_column)
                 if not records.isEmpty():

@@ -177,3 +177,12 @@ def test_many_batches_over_dump_files(spark, small, run):
     rejected = spark.read.parquet(f"{run}/q").select("topic", "partition", "offset").distinct().count()
     messages = dump.where("topic = 'mobile-flows'").select("topic", "partition", "offset").distinct().count()
     assert want + rejected == messages
+
+
+def test_fail_mode_stops_and_commits_nothing(spark, run):
+    folder = f"{run}/in"
+    write_input(spark, folder, [message(0, 0, payload()), message(0, 1, payload().replace(b",55566,", b",n/a,"))])
+    with pytest.raises(Exception):
+        ingest(spark, job(run, parse="strict", on_error="fail"), folder)
+    assert not os.path.exists(f"{run}/out")
+    assert not os.path.exists(f"{run}/cp/commits/0")
