@@ -24,6 +24,7 @@ from flowetl.functions.numbers import (
     is_long_text,
     long_or_zero,
     narrow_to_int,
+    replace_sentinel,
 )
 from flowetl.functions.text import payload_text, scrub_newlines, split_fields, strip_nul
 from flowetl.layout import FLOW, NUMERIC_TYPES, Layout
@@ -52,7 +53,8 @@ def width_filter(with_fields_df: DataFrame, width: int = FLOW.width) -> DataFram
     return with_fields_df.where(F.size("fields") == F.lit(width))
 
 
-def field_value(fields: Column, index: int | None, dtype: str, is_date: bool = False) -> Column:
+def field_value(fields: Column, index: int | None, dtype: str, is_date: bool = False,
+                sentinel: int | None = None) -> Column:
     """Typed value of one payload field under the lenient rules.
 
     A column that reads no field (``index`` None) is a constant: the empty
@@ -64,7 +66,10 @@ def field_value(fields: Column, index: int | None, dtype: str, is_date: bool = F
     if dtype == "bigint":
         return long_or_zero(raw)
     if dtype == "int":
-        return narrow_to_int(long_or_zero(raw))
+        value = long_or_zero(raw)
+        if sentinel is not None:
+            value = replace_sentinel(value, sentinel)
+        return narrow_to_int(value)
     if dtype == "timestamp":
         return epoch_to_timestamp(long_or_zero(raw))
     if dtype == "float":
@@ -72,14 +77,24 @@ def field_value(fields: Column, index: int | None, dtype: str, is_date: bool = F
     raise ValueError(f"unknown type {dtype!r}")
 
 
-def typed_columns(layout: Layout = FLOW, fields: Column | None = None, only: list[str] | None = None) -> list[Column]:
-    """The layout's typed columns, in layout order (or only those named)."""
+# Round-trip-time columns whose sentinel 4294967295 can be read as 0.
+RTT_COLUMNS = ("external_rtt", "internal_rtt")
+
+
+def typed_columns(layout: Layout = FLOW, fields: Column | None = None, only: list[str] | None = None,
+                  sentinel: int | None = None) -> list[Column]:
+    """The layout's typed columns, in layout order (or only those named).
+
+    With ``sentinel``, the round-trip-time columns turn that value into 0
+    before narrowing instead of letting it wrap.
+    """
     fields = F.col("fields") if fields is None else fields
     cols = []
     for c in layout.columns:
         if only is not None and c.name not in only:
             continue
-        cols.append(field_value(fields, c.field, c.dtype, c.name == layout.date_column).alias(c.name))
+        s = sentinel if c.name in RTT_COLUMNS else None
+        cols.append(field_value(fields, c.field, c.dtype, c.name == layout.date_column, s).alias(c.name))
     return cols
 
 
@@ -113,14 +128,15 @@ def strict_ok(layout: Layout = FLOW, fields: Column | None = None) -> Column:
 
 
 def lenient_records(split: DataFrame, layout: Layout = FLOW, keep: list[str] | None = None,
-                    only: list[str] | None = None) -> DataFrame:
+                    only: list[str] | None = None, sentinel: int | None = None) -> DataFrame:
     """Typed records from the output of :func:`with_fields` (exact width, bad numbers as 0)."""
     keep = [c for c in (keep or []) if c not in COORDS]
-    return width_filter(split, layout.width).select(*COORDS, *keep, *typed_columns(layout, only=only))
+    return width_filter(split, layout.width).select(*COORDS, *keep, *typed_columns(layout, only=only, sentinel=sentinel))
 
 
 def strict_records(split: DataFrame, layout: Layout = FLOW, keep: list[str] | None = None,
-                   on_error: str = "reject", only: list[str] | None = None) -> DataFrame:
+                   on_error: str = "reject", only: list[str] | None = None,
+                   sentinel: int | None = None) -> DataFrame:
     """Typed records from the output of :func:`with_fields` whose numbers are all well formed."""
     keep = [c for c in (keep or []) if c not in COORDS]
     ok = strict_ok(layout)
@@ -132,7 +148,7 @@ def strict_records(split: DataFrame, layout: Layout = FLOW, keep: list[str] | No
         df = split.where(ok)
     else:
         raise ValueError("on_error must be 'reject' or 'fail'")
-    return df.select(*COORDS, *keep, *typed_columns(layout, only=only))
+    return df.select(*COORDS, *keep, *typed_columns(layout, only=only, sentinel=sentinel))
 
 
 def rejections(split: DataFrame, layout: Layout = FLOW, keep: list[str] | None = None) -> DataFrame:

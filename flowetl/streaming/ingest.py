@@ -51,6 +51,8 @@ class IngestJob:
     live micro-batches skip it to keep latency low. ``on_error="fail"`` makes
     the strict job stop at the first malformed record (the batch is not
     committed and is read again on restart) instead of rejecting it.
+    ``rtt_sentinel`` (for example 4294967295) is read as 0 in the
+    round-trip-time columns instead of wrapping to -1 when narrowed.
     """
 
     topic: str
@@ -71,6 +73,7 @@ class IngestJob:
     preview_rows: int = 20
     rebalance: bool = False
     on_error: str = "reject"
+    rtt_sentinel: int | None = None
     after_write: Callable[[int], None] | None = field(default=None, repr=False)
 
     def check(self, spark: SparkSession) -> None:
@@ -95,10 +98,11 @@ class IngestJob:
             split = with_fields(msgs, keep=["timestamp"]).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 if self.parse == "lenient":
-                    records = lenient_records(split, self.layout)
+                    records = lenient_records(split, self.layout, sentinel=self.rtt_sentinel)
                     refused = width_refusals(split, self.layout.width, keep=["timestamp"])
                 else:
-                    records = strict_records(split, self.layout, on_error=self.on_error)
+                    records = strict_records(split, self.layout, on_error=self.on_error,
+                                             sentinel=self.rtt_sentinel)
                     refused = rejections(split, self.layout, keep=["timestamp"])
                 records = anonymize_table(records, self.anonymize, self.key, self.layout.key_column)
                 if not records.isEmpty():

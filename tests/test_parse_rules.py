@@ -51,3 +51,12 @@ def test_rejection_reasons_and_bad_columns(spark):
 def test_legacy_layout_repeats_destination(spark):
     row = P.parse_lenient(frame(spark, [payload()]), LEGACY, only=["dst_ip", "content_category"]).first()
     assert row.dst_ip == row.content_category == "198.51.100.1"
+
+
+def test_sentinel_option_in_typed_parse(spark):
+    sent = payload().replace(b",7,203.0.113.1,", b",4294967295,203.0.113.1,")
+    df = frame(spark, [sent])
+    assert P.parse_lenient(df, FLOW).first().external_rtt == -1
+    split = P.with_fields(df)
+    assert P.lenient_records(split, FLOW, sentinel=4294967295).first().external_rtt == 0
+    assert P.strict_records(split, FLOW, sentinel=4294967295).first().external_rtt == 0
