@@ -75,12 +75,14 @@ def resolve_settings(spark: SparkSession, settings, run_name: str) -> RunSetting
     return RunSettings(row.topic, row.group_id, row.interval_seconds, row.anonymize, row.width, row.path, brokers)
 
 
-def build_job(mode: str, run: RunSettings, checkpoint: str, key: str | None, table: str | None) -> IngestJob:
+def build_job(mode: str, run: RunSettings, checkpoint: str, key: str | None, table: str | None,
+              on_error: str = "reject", rtt_sentinel: int | None = None) -> IngestJob:
     flag = "y" if run.anonymize else "n"
     common = dict(
         topic=run.topic, checkpoint=checkpoint, group=run.group_id, anonymize=flag, key=key,
         quarantine_path=f"{run.path}_quarantine", ledger_path=f"{run.path}_ledger",
         interval_seconds=run.interval_seconds, deduplicate=False, reports_path=f"{run.path}_reports",
+        on_error=on_error, rtt_sentinel=rtt_sentinel,
     )
     if mode == "files":
         return IngestJob(output=run.path, sink="folders", parse="lenient", **common)
@@ -109,6 +111,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--table", help="catalog table for the table modes")
     parser.add_argument("--positions", help="path of an offset_saves table to resume from")
     parser.add_argument("--start-at", help="start a new checkpoint at this UTC time (yyyy-MM-ddTHH:mm:ss)")
+    parser.add_argument("--fail-on-error", action="store_true",
+                        help="strict modes: stop at the first malformed record instead of rejecting it")
+    parser.add_argument("--rtt-sentinel", type=int, help="read this round-trip time (e.g. 4294967295) as 0")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"flowetl-{args.mode}").getOrCreate()
@@ -116,7 +121,8 @@ def main(argv: list[str] | None = None) -> None:
                 else settings_frame_from_conf(spark, args.run))
     run = resolve_settings(spark, settings, args.run)
     key = resolve_key(spark, None) if run.anonymize else None
-    job = build_job(args.mode, run, args.checkpoint, key, args.table)
+    job = build_job(args.mode, run, args.checkpoint, key, args.table,
+                    "fail" if args.fail_on_error else "reject", args.rtt_sentinel)
     start, start_ms = None, None
     if args.positions and args.start_at:
         raise SystemExit("give either --positions or --start-at")
