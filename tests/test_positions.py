@@ -93,3 +93,20 @@ def test_join_small_falls_back_to_shuffle_join(spark):
     plan = shuffled._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" not in plan.lower()
     assert sorted(broadcast.collect()) == sorted(shuffled.collect())
+
+
+def test_consumer_lag_rules(spark):
+    msgs = spark.createDataFrame([("t", p, o) for p in (0, 1) for o in range(10, 15)],
+                                 "topic string, partition int, offset bigint")
+    stored = spark.createDataFrame(
+        [("g1", "t", 0, 12), ("g1", "t", 1, 20), ("g2", "t", 0, 15)],
+        "group_id string, topic string, partition int, from_offset bigint",
+    )
+    got = {(r.group_id, r.partition): (r.latest_offset, r.from_offset, r.lag_offsets, r.pending)
+           for r in O.consumer_lag(msgs, stored).collect()}
+    assert got == {
+        ("g1", 0): (15, 12, 3, 3),
+        ("g1", 1): (15, 20, -5, 0),
+        ("g2", 0): (15, 15, 0, 0),
+        ("g2", 1): (15, None, None, 5),
+    }
