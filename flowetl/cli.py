@@ -114,6 +114,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--fail-on-error", action="store_true",
                         help="strict modes: stop at the first malformed record instead of rejecting it")
     parser.add_argument("--rtt-sentinel", type=int, help="read this round-trip time (e.g. 4294967295) as 0")
+    parser.add_argument("--max-offsets-per-trigger", type=int,
+                        help="upper bound of messages per micro-batch, so a persisted batch fits in memory")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"flowetl-{args.mode}").getOrCreate()
@@ -135,7 +137,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         start = "latest"
     stream = stream_messages(spark, run.topic, brokers=run.brokers, starting_offsets=start,
-                             starting_timestamp=start_ms)
+                             starting_timestamp=start_ms, max_offsets_per_trigger=args.max_offsets_per_trigger)
     query = job.start(spark, stream)
     query.awaitTermination()
 
