@@ -309,10 +309,10 @@ def start_from_latest(spark: SparkSession, tables_dir: str, at: str = "2026-02-0
     positions are not consulted. The positions of every batch read go to a
     ledger, so a later run can resume from them.
     """
-    from flowetl.plans.positions import _utc_instant
+    from flowetl.plans.positions import utc_instant
 
     msgs = common.messages(spark, tables_dir, topic)
-    starts = O.start_positions_at(msgs, _utc_instant(at)).select("partition", "from_offset")
+    starts = O.start_positions_at(msgs, utc_instant(at)).select("partition", "from_offset")
     read = O.resume_from_offsets(msgs.select("topic", "partition", "offset", "timestamp"), starts)
     path = new_run_dir(spark, "start_from_latest")
     ledger = O.offset_ledger(read).withColumn("run", F.lit(run_name(path))).withColumn("batch", F.col("batch_start").cast("string"))

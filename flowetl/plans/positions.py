@@ -12,19 +12,14 @@ from flowetl.sources.messages import distinct_messages, read_table
 START_TIME = "2026-02-09 00:00:00"
 
 
-def _utc_instant(text: str):
+def utc_instant(text: str):
     """A UTC wall-clock time ``yyyy-MM-dd HH:mm:ss`` as an instant, whatever the session time zone."""
     return F.timestamp_seconds(F.unix_seconds(F.to_timestamp(F.lit(text + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")))
 
 
 def offsets_at_time(spark: SparkSession, tables_dir: str, at: str = START_TIME) -> DataFrame:
     """Per partition: earliest, latest and first offset at or after ``at`` (UTC)."""
-    return O.offsets_at_time(common.messages(spark, tables_dir, None), _utc_instant(at))
-
-
-def offset_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per hourly batch and partition: first and next offset and message count."""
-    return O.offset_ledger(common.messages(spark, tables_dir))
+    return O.offsets_at_time(common.messages(spark, tables_dir, None), utc_instant(at))
 
 
 def render_offset_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,15 +60,6 @@ def resume_from_offsets(spark: SparkSession, tables_dir: str, group: str = "flow
     return O.resume_from_offsets(msgs, positions)
 
 
-def start_from_latest(spark: SparkSession, tables_dir: str, at: str = START_TIME,
-                      topic: str = common.MAIN_TOPIC) -> DataFrame:
-    """Messages a new run starting at ``at`` reads: from each partition's offset at that time."""
-    msgs = common.messages(spark, tables_dir, topic)
-    starts = O.start_positions_at(msgs, _utc_instant(at)).select("partition", "from_offset")
-    distinct = distinct_messages(msgs.select("topic", "partition", "offset"))
-    return O.resume_from_offsets(distinct, starts)
-
-
 def consumer_lag(spark: SparkSession, tables_dir: str, topic: str = common.MAIN_TOPIC) -> DataFrame:
     """Per group and partition: how far the stored position trails the log end."""
     stored = O.stored_offsets(_saves(spark, tables_dir)).where(F.col("topic") == topic)
