@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowetl.llm import quality, setjoin, sharding, toxicity, urlfilter, wordpiece
+from flowetl.llm import bytebpe, quality, setjoin, sharding, toxicity, urlfilter, wordpiece
 from flowetl.llm.vocabulary import token_ranks
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -65,3 +65,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model fitted on labelled documents that are not held out."""
     docs = table(spark, folder, "documents")
     return toxicity.score_toxicity(docs, toxicity.fit(docs, table(spark, folder, "labels")))
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text decoded from them, as counts and SHA-256 digests."""
+    ranks = token_ranks(ranks_path())
+    return token_digests(bytebpe.decode_ids(bytebpe.encode_texts(table(spark, folder, "documents"), ranks), ranks))
+
+
+def token_digests(decoded: DataFrame) -> DataFrame:
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
