@@ -103,6 +103,14 @@ def _covered_words(runs: Column) -> Column:
     return reach.n
 
 
+def _judged(rows: DataFrame) -> DataFrame:
+    """Counts, base_failed and kept for ``rows``, whose texts are in ``text``."""
+    rules = document_rules(F.col("text"))
+    measured = text_measures(rows.withColumn("_passes", passes(rules, order_rules(rows, rules))))
+    failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("_passes")).drop("_passes")
+
+
 def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: key, the counts of ``text_measures``, base_failed, kept.
 
@@ -111,11 +119,11 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     Null and empty texts fail. Repeated rows each get a row; other columns
     are not read. An empty table gives an empty result.
     """
-    rows = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rules = document_rules(F.col("text"))
-    verdict = passes(rules, order_rules(rows, rules))
-    measured = text_measures(rows.withColumn("passes", verdict))
-    failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
-    return measured.select(
-        key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & F.col("passes")).alias("kept"))
+    judged = _judged(docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("text")))
+    return judged.withColumnRenamed("_key", key)
+
+
+def good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
+    rows = docs.select(F.struct("*").alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    return _judged(rows).where("kept").select("_row.*")

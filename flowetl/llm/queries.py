@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowetl.llm import bytebpe, quality, setjoin, sharding, toxicity, urlfilter, wordpiece
+from flowetl.llm import bytebpe, decontaminate, quality, setjoin, sharding, toxicity, urlfilter, wordpiece
 from flowetl.llm.vocabulary import token_ranks
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -73,8 +73,14 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_digests(bytebpe.decode_ids(bytebpe.encode_texts(table(spark, folder, "documents"), ranks), ranks))
 
 
-def token_digests(decoded: DataFrame) -> DataFrame:
+def token_digests(decoded: DataFrame, *more: str) -> DataFrame:
+    """Counts and digests of the columns ids and decoded, then the columns named in ``more``."""
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), *more)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, copied or paraphrased."""
+    return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -238,7 +238,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """One row per document: (key, class_id, n_copies, n_links).
 
     Two texts are linked when the Jaccard similarity of their sets of five
-    consecutive words (ASCII case ignored) is 0.8 or more; a text of fewer
+    consecutive words (case ignored) is 0.8 or more; a text of fewer
     words is one such run. Documents belong to one class when links or equal
     words connect them; ``class_id`` is the smallest key in it.
     ``n_copies`` counts the documents with the same words, ``n_links`` the

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowetl.llm.wordbytes import _LOWER, _SPACE, text_pieces
+from flowetl.llm.wordbytes import SPACE, text_pieces
 
 GRAMS = (4, 5, 6)  # bytes
 HASH_BITS = 18  # n-grams share 2**HASH_BITS embeddings
@@ -45,10 +45,10 @@ def bags_of(column: pa.Array) -> Iterator[Bags]:
     """The passages of every text; a text without words has none."""
     text = pc.fill_null(column.cast(pa.large_string()), "")
     ended = pc.binary_join_element_wise(text, pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string()))
-    for first, raw, offsets in text_pieces(ended):
+    for first, raw, offsets in text_pieces(ended, lower=True):
         n = len(raw)
         data = np.full(n + 1 + max(GRAMS), 32, np.uint32)
-        data[1:n + 1] = np.where(_SPACE[raw], 32, _LOWER[raw])
+        data[1:n + 1] = np.where(SPACE[raw], 32, raw)
         spaces = np.cumsum(data == 32, dtype=np.int32)
         rolled, factor, grams = np.zeros(n, np.uint32), 1, []
         for k in range(max(GRAMS)):
@@ -200,3 +200,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
     scored = docs.select(F.col(key), F.col(text).cast("string").alias("_text")).mapInArrow(score, f"`{key}` {kind}, score double")
     return scored.select(key, F.coalesce(held_out(key), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def clean_documents(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score under 0.5, with all their columns. Nothing is shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.scores(batch.column(at)) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 PIECE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_APART = np.ones(256, bool)  # all that is neither an ASCII letter nor a digit nor part of another character
+_APART[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -59,11 +59,13 @@ def powers(kind: str, n: int) -> np.ndarray:
     return have[:n]
 
 
-def text_pieces(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_pieces(column: pa.Array, lower: bool = False, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets of each text) for runs of whole texts; null counts as empty."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
+    if lower:
+        column = pc.utf8_lower(column)
     n = len(column)
     if not n:
         return
@@ -77,12 +79,11 @@ def text_pieces(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tu
         row = stop
 
 
-def words_of(column: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """The words of a text column, piece by piece."""
-    for first, data, offsets in text_pieces(column):
-        if lower:
-            data = _LOWER[data]
-        inside = ~_SPACE[data]
+def words_of(column: pa.Array, lower: bool = False, punctuation: bool = True) -> Iterator[Words]:
+    """The words of a text column, piece by piece; ``punctuation``: ASCII signs are part of words."""
+    apart = SPACE if punctuation else _APART
+    for first, data, offsets in text_pieces(column, lower):
+        inside = ~apart[data]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         cuts = offsets[:-1][offsets[:-1] < len(data)]

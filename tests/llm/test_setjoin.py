@@ -8,7 +8,7 @@ from flowetl.llm.components import connected_components
 
 
 def shingles(text):
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     return frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
