@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from flowetl.llm.pretokens import pretokens_of
 from flowetl.llm.wordbytes import Words, span_hashes, text_pieces, word_hashes
 
-FREQUENT_WORDS = 1 << 18  # in the table that every task gets
-SAMPLE_ROWS = 20_000  # documents that frequent words are looked for in, about; this affects speed alone
+FREQUENT_WORDS = 1 << 19  # in the table that every task gets
+SAMPLE_ROWS = 40_000  # documents that frequent words are looked for in, about; this affects speed alone
 MEMO_WORDS = 300_000
 _SLOTS = 22  # bits
 
@@ -55,6 +55,11 @@ def _encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
 
+def _unit(ranks: dict[bytes, int]) -> str:
+    """The shortest number type that holds every token id."""
+    return "<u2" if max(ranks.values(), default=0) < 1 << 16 else "<u4"
+
+
 def _spelled(words: Words, at: np.ndarray) -> pa.Array:
     body = words.data.tobytes()
     return pa.array([body[a:b].decode() for a, b in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)], pa.string())
@@ -116,35 +121,36 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
                                                   _spelled(words, at)], ["row", "row2", "position", "word"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Token ids of each word; all places of a word are in one task, which encodes it once."""
-        encoder, memo = _encoder(shared_ranks.value), {}
+        """Position and token ids of each word; all places of a word are in one task, which encodes it once."""
+        encoder, memo, unit = _encoder(shared_ranks.value), {}, _unit(shared_ranks.value)
         for batch in batches:
             out = []
-            for word in batch.column(3).to_pylist():
+            for position, word in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 ids = memo.get(word)
                 if ids is None:
-                    ids = memo[word] = np.array(encoder.encode_ordinary(word), "<i4").tobytes()
-                out.append(ids)
+                    ids = memo[word] = np.array(encoder.encode_ordinary(word), unit).tobytes()
+                out.append(position.to_bytes(4, "little") + ids)
             if len(memo) > MEMO_WORDS:
                 memo.clear()
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(out, pa.binary())], ["row", "row2", "position", "ids"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(out, pa.binary())], ["row", "row2", "placed"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unit = _unit(shared_ranks.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                offsets, ids = _assembled(part.column(1), part.column(2), frequent.value)
+                offsets, ids = _assembled(part.column(1), part.column(2), frequent.value, unit)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(offsets, ids)], ["id", "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
     words = rows.select("row", "row2", "text").mapInArrow(rare, "row long, row2 int, position int, word string")
-    placed = words.repartition("word").mapInArrow(encode, "row long, row2 int, position int, ids binary")
-    lists = placed.groupBy("row", "row2").agg(F.collect_list(F.struct("position", "ids")).alias("rare"))
+    placed = words.repartition("word").mapInArrow(encode, "row long, row2 int, placed binary")
+    lists = placed.groupBy("row", "row2").agg(F.collect_list("placed").alias("rare"))
     whole = rows.mapInArrow(numbers, f"id {kind}, row long, row2 int, numbers binary").join(lists, ["row", "row2"], "left")
     return whole.select("id", "numbers", "rare").mapInArrow(assemble, f"id {kind}, ids array<int>").withColumnRenamed("id", key)
 
 
-def _assembled(numbers: pa.Array, rare: pa.Array, frequent: Frequent) -> tuple[pa.Array, pa.Array]:
+def _assembled(numbers: pa.Array, rare: pa.Array, frequent: Frequent, unit: str) -> tuple[pa.Array, pa.Array]:
     """Offsets and ids of the token lists of some documents."""
     open_up = zstandard.ZstdDecompressor().decompress
     planes = [np.frombuffer(open_up(x), np.uint8).reshape(3, -1) for x in numbers.to_pylist()]
@@ -153,12 +159,12 @@ def _assembled(numbers: pa.Array, rare: pa.Array, frequent: Frequent) -> tuple[p
     word = (low | middle << 8 | high << 16) - 1
     first = np.cumsum(size) - size
     # Ids of the rare words follow those of the frequent ones in one long table.
-    listed = rare.flatten()
+    placed = rare.flatten().to_pylist()
     owner = np.repeat(np.arange(len(rare)), np.asarray(rare.value_lengths().fill_null(0)))
-    spelled = listed.field("ids")
-    ids = np.frombuffer(b"".join(spelled.to_pylist()), "<i4")
-    lengths = np.array([len(x) // 4 for x in spelled.to_pylist()], np.int64)
-    word[first[owner] + np.asarray(listed.field("position"))] = len(frequent.hashes) + np.arange(len(lengths))
+    position = np.frombuffer(b"".join(x[:4] for x in placed), "<u4").astype(np.int64)
+    ids = np.frombuffer(b"".join(x[4:] for x in placed), unit).astype(np.int32)
+    lengths = (np.array([len(x) for x in placed], np.int64) - 4) // np.dtype(unit).itemsize
+    word[first[owner] + position] = len(frequent.hashes) + np.arange(len(lengths))
     table = np.concatenate([frequent.ids, ids])
     starts = np.append(frequent.bounds[:-1], len(frequent.ids) + np.cumsum(lengths) - lengths)
     counts = np.append(np.diff(frequent.bounds), lengths)[word]
