@@ -8,13 +8,10 @@ The key is always supplied by the caller.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 KEY_CONF = "spark.flowetl.anonymize.secret"
-REDACTION_MARKER = "flowetl-anonymize-secret"
 
 
 def check_key(key: str) -> str:
@@ -23,14 +20,18 @@ def check_key(key: str) -> str:
     return key
 
 
+def hidden_key(key: str) -> Column:
+    """The key as the value of a one-row table, so that no plan, setting or event log holds its text."""
+    return SparkSession.active().createDataFrame([(check_key(key),)], "k string").scalar()
+
+
 def encrypt_column(value: Column, key: str) -> Column:
     """Token of the value's text: Base64 of AES/ECB/PKCS5 under ``key``.
 
     Numbers are encrypted as their decimal text (``0`` gives ``"0"``). The
     Base64 text has ``=`` padding and no line breaks.
     """
-    check_key(key)
-    cipher = F.aes_encrypt(value.cast("string"), F.lit(key), F.lit("ECB"), F.lit("PKCS"))
+    cipher = F.aes_encrypt(value.cast("string"), hidden_key(key), F.lit("ECB"), F.lit("PKCS"))
     return F.regexp_replace(F.base64(cipher), "[\r\n]", "")
 
 
@@ -40,36 +41,16 @@ def decrypt_column(token: Column, key: str) -> Column:
     Text that is not Base64, not a whole number of blocks or badly padded
     gives null instead of an error.
     """
-    check_key(key)
     raw = F.try_to_binary(token, F.lit("base64"))
     whole_blocks = (F.length(raw) > 0) & (F.length(raw) % 16 == 0)
-    plain = F.try_aes_decrypt(raw, F.lit(key), F.lit("ECB"), F.lit("PKCS")).cast("string")
+    plain = F.try_aes_decrypt(raw, hidden_key(key), F.lit("ECB"), F.lit("PKCS")).cast("string")
     return F.when(whole_blocks, plain)
 
 
-def hide_key(spark: SparkSession, key: str) -> None:
-    """Redact the key from query plans shown by ``explain`` and in the UI.
-
-    Adds the key's text and hex forms to ``spark.sql.redaction.string.regex``.
-    """
-    check_key(key)
-    forms = [re.escape(key), key.encode("utf-8").hex().upper(), key.encode("utf-8").hex()]
-    # The setting then holds the key itself. Its last alternative makes the
-    # value match Spark's default spark.redaction.regex (which looks for
-    # "secret"), so the setting is masked in the environment listing and
-    # event logs too.
-    pattern = "|".join(forms + [REDACTION_MARKER])
-    current = spark.conf.get("spark.sql.redaction.string.regex", None)
-    if current and pattern in current:
-        return
-    spark.conf.set("spark.sql.redaction.string.regex", f"{current}|{pattern}" if current else pattern)
-
-
 def resolve_key(spark: SparkSession, key: str | None) -> str:
     """The key passed in, else the one set in ``spark.flowetl.anonymize.secret``."""
     if key is None:
         key = spark.conf.get(KEY_CONF, None)
     if key is None:
         raise ValueError(f"no anonymisation key: pass one or set {KEY_CONF}")
-    hide_key(spark, key)
     return check_key(key)

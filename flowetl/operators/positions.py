@@ -85,7 +85,7 @@ def save_entries(saves: DataFrame) -> DataFrame:
 def save_validity(saves: DataFrame) -> DataFrame:
     """Per save: ``valid`` (all entries well formed) and the problems of its text."""
     entries = F.split(F.col("data"), ",", -1)
-    malformed = F.exists(entries, lambda e: ~e.rlike(ENTRY_TEXT))
+    malformed = F.exists(entries, lambda e: ~e.rlike(ENTRY_TEXT) | F.split(e, ":", 2)[0].try_cast("int").isNull())
     parts = F.transform(entries, lambda e: F.when(e.rlike(ENTRY_TEXT), F.split(e, ":", 2)[0].try_cast("bigint")))
     well_parts = F.filter(parts, lambda p: p.isNotNull())
     repeated = F.size(well_parts) > F.size(F.array_distinct(well_parts))
@@ -117,7 +117,7 @@ def parse_offset_text(saves: DataFrame) -> DataFrame:
     return (
         df.groupBy("mzxid", "group_id", "topic", "mtime", "_p")
         .agg(F.max_by("offset", "entry_pos").alias("offset"))
-        .select("mzxid", "group_id", "topic", "mtime", F.col("_p").cast("int").alias("partition"), "offset")
+        .select("mzxid", "group_id", "topic", "mtime", F.col("_p").try_cast("int").alias("partition"), "offset")
     )
 
 

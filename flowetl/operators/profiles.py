@@ -157,14 +157,17 @@ def rejection_reasons_by_day(rejected: DataFrame) -> DataFrame:
 
 
 def daily_volume_by_site(messages: DataFrame, layout: Layout = FLOW) -> DataFrame:
-    """Flows, octets and distinct subscribers per load date, site and business unit."""
+    """Flows, octets and distinct subscribers per load date, site and business unit.
+
+    A sum of octets beyond 64 bits is null.
+    """
     cols = ["load_date", "site_name", "business_unit", "total_octets", "in_octets", "out_octets", "msisdn"]
     df = distinct_messages(parse_lenient(messages, layout, only=cols))
     return df.groupBy("load_date", "site_name", "business_unit").agg(
         F.count(F.lit(1)).alias("flows"),
-        F.sum("total_octets").alias("total_octets"),
-        F.sum("in_octets").alias("in_octets"),
-        F.sum("out_octets").alias("out_octets"),
+        F.sum(F.col("total_octets").cast("decimal(20,0)")).try_cast("bigint").alias("total_octets"),
+        F.sum(F.col("in_octets").cast("decimal(20,0)")).try_cast("bigint").alias("in_octets"),
+        F.sum(F.col("out_octets").cast("decimal(20,0)")).try_cast("bigint").alias("out_octets"),
         F.count_distinct("msisdn").alias("subscribers"),
     )
 

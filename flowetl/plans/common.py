@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowetl.functions.crypto import KEY_CONF, hide_key
+from flowetl.functions.crypto import KEY_CONF
 from flowetl.layout import Layout, load_layout
 from flowetl.sources.messages import read_messages, read_table
 
@@ -41,5 +41,4 @@ def key(spark: SparkSession, given: str | None = None) -> str:
     if given is None:
         log.warning("no key in %s; using the public example key", KEY_CONF)
         given = EXAMPLE_KEY
-    hide_key(spark, given)
     return given

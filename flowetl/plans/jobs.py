@@ -14,6 +14,7 @@ import io
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowetl.functions.crypto import KEY_CONF, hidden_key
 from flowetl.functions.timing import batch_start
 from flowetl.operators import parse as P
 from flowetl.operators import positions as O
@@ -27,15 +28,21 @@ from flowetl.streaming.ingest import IngestJob, run_to_completion
 from flowetl.workspace import new_database, new_run_dir
 
 BATCH_SECONDS = 3600
+FILES_PER_BATCH = 64  # of an archive, in one micro-batch
+
+
+def read_flow_table(spark: SparkSession, table: str, date_column: str = "load_date") -> DataFrame:
+    """A flow table with its empty load dates, which the catalog keeps as null partitions."""
+    return spark.table(table).withColumn(date_column, F.coalesce(date_column, F.lit("")))
 
 
 def dump_glob(tables_dir: str) -> str:
-    """Glob of the topic's dump files in a tables folder, for the file stream source."""
-    return f"{tables_dir.rstrip('/')}/flow_messages*.parquet"
+    """Glob that matches the topic's dump alone in a tables folder, for the file stream source."""
+    return f"{tables_dir.rstrip('/')}/flow_messages[.]parquet"
 
 
 def run_name(path: str) -> str:
-    return path.rstrip("/").rsplit("/", 1)[1][:12]
+    return path.rstrip("/").rsplit("/", 1)[1]
 
 
 def hour_batch(run: str) -> Column:
@@ -112,7 +119,7 @@ def table_append_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = P.parse_strict(archived_batches(spark, tables_dir, db), lay, keep=["batch"])
     records = records.withColumnRenamed("batch", "ingest_batch")
     append_batch(spark, records, table, F.col("ingest_batch"), checkpoint=db, date_column=lay.date_column)
-    return spark.table(table).select(*lay.names)
+    return read_flow_table(spark, table).select(*lay.names)
 
 
 def route_by_mode(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
@@ -127,10 +134,10 @@ def route_by_mode(spark: SparkSession, tables_dir: str, key: str | None = None)
     tables = {"n": f"{db}.flow_records_clear", "y": f"{db}.flow_records_anon"}
     msgs = distinct_messages(common.messages(spark, tables_dir).select(*P.COORDS, "value"))
     replace_dates(spark, P.parse_strict(msgs, lay), tables["n"], lay.date_column)
-    clear = spark.table(tables["n"]).select(*lay.names)
+    clear = read_flow_table(spark, tables["n"]).select(*lay.names)
     replace_dates(spark, anonymize_table(clear, "y", k, lay.key_column), tables["y"], lay.date_column)
     counts = [
-        spark.table(table).groupBy(lay.date_column).agg(F.count(F.lit(1)).alias("rows"))
+        read_flow_table(spark, table).groupBy(lay.date_column).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(mode).alias("mode"), F.col(lay.date_column).alias("load_date"), "rows")
         for mode, table in (("clear", tables["n"]), ("anonymized", tables["y"]))
     ]
@@ -148,8 +155,8 @@ def backfill_dump_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = common.messages(spark, tables_dir).select(*P.COORDS, "value", "timestamp")
     replace_dates(spark, P.parse_lenient(distinct_messages(raw), lay), f"{db}.flow_records", lay.date_column)
     refused = distinct_messages(P.quarantine(raw, lay.width, keep=["timestamp"]))
-    refused.write.mode("append").format("parquet").saveAsTable(f"{db}.flow_quarantine")
-    return spark.table(f"{db}.flow_records").select(*lay.names)
+    refused.write.mode("overwrite").format("parquet").saveAsTable(f"{db}.flow_quarantine")
+    return read_flow_table(spark, f"{db}.flow_records").select(*lay.names)
 
 
 def _ingest(spark: SparkSession, tables_dir: str, purpose: str, *, sink: str, parse: str, flag: str,
@@ -166,7 +173,8 @@ def _ingest(spark: SparkSession, tables_dir: str, purpose: str, *, sink: str, pa
         sink=sink, parse=parse, anonymize=flag, key=key if key is not None else common.key(spark),
         layout=lay, reports_path=f"{run}/reports", rebalance=True,
     )
-    stream = messages if messages is not None else stream_messages(spark, common.MAIN_TOPIC, path=dump_glob(tables_dir))
+    stream = messages if messages is not None else stream_messages(spark, common.MAIN_TOPIC, path=dump_glob(tables_dir),
+                                                                                      max_files_per_trigger=FILES_PER_BATCH)
     run_to_completion(job.start(spark, stream))
     return job, run
 
@@ -205,7 +213,9 @@ def resume_stream(spark: SparkSession, tables_dir: str, group: str, topic: str =
     if brokers is not None:
         return stream_messages(spark, topic, brokers=brokers, starting_offsets=starting_offsets(topic, positions))
     positions = positions.withColumnRenamed("from_offset", "_from")
-    stream = stream_messages(spark, topic, path=dump_glob(tables_dir))
+    stream = stream_messages(spark, topic, path=dump_glob(tables_dir), max_files_per_trigger=FILES_PER_BATCH)
+    if positions.isEmpty():
+        return stream.where(F.lit(False))  # a new group starts at the end of the log
     joined = join_small(stream, positions, ["partition"], "left")
     return joined.where(F.col("offset") >= F.coalesce(F.col("_from"), F.lit(-(2**63)))).select(*stream.columns)
 
@@ -215,7 +225,7 @@ def ingest_resumable_to_table(spark: SparkSession, tables_dir: str, group: str =
     stream = resume_stream(spark, tables_dir, group)
     job, _ = _ingest(spark, tables_dir, "ingest_resumable", sink="table", parse="strict", flag="n",
                      messages=stream, group=group)
-    return spark.table(job.output).select(*job.layout.names)
+    return read_flow_table(spark, job.output).select(*job.layout.names)
 
 
 def ingest_routed_to_tables(spark: SparkSession, tables_dir: str, flag: str = "y", key: str | None = None) -> DataFrame:
@@ -225,7 +235,7 @@ def ingest_routed_to_tables(spark: SparkSession, tables_dir: str, flag: str = "y
     job, _ = _ingest(spark, tables_dir, "ingest_routed", sink="table", parse="strict", flag=flag,
                      key=common.key(spark, key) if anonymized else None, table=table)
     names = [n for n in job.layout.names if n != job.layout.key_column] + [job.layout.key_column]
-    return spark.table(job.output).select(*(names if anonymized else job.layout.names))
+    return read_flow_table(spark, job.output).select(*(names if anonymized else job.layout.names))
 
 
 def topic_source(spark: SparkSession, tables_dir: str, topic: str = common.MAIN_TOPIC) -> DataFrame:
@@ -276,12 +286,12 @@ def key_exposure_check(spark: SparkSession, tables_dir: str, key: str | None = N
         with contextlib.redirect_stdout(buf):
             plan.explain(mode)
         rows.append((f"plan:{mode}", any(f in buf.getvalue() for f in forms)))
-    settings = " ".join(f"{a}={b}" for a, b in spark.sparkContext.getConf().getAll())
+    settings = " ".join(f"{a}={b}" for a, b in [*spark.sparkContext.getConf().getAll(), *spark.conf.getAll.items()] if a != KEY_CONF)
     rows.append(("settings", any(f in settings for f in forms)))
     # Decrypting the feed's clear subscriber texts without the try form fails;
     # the error text is what an operator would see in a failed job.
     failing = P.parse_lenient(common.messages(spark, tables_dir), lay, only=[lay.key_column]).select(
-        F.aes_decrypt(F.unbase64(F.col(lay.key_column).cast("string")), F.lit(k), F.lit("ECB"), F.lit("PKCS"))
+        F.aes_decrypt(F.unbase64(F.col(lay.key_column).cast("string")), hidden_key(k), F.lit("ECB"), F.lit("PKCS"))
     )
     try:
         failing.write.format("noop").mode("overwrite").save()

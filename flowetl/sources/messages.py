@@ -79,18 +79,21 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def starting_offsets(topic: str, positions: DataFrame) -> str:
+def starting_offsets(topic: str, positions: DataFrame, partitions: int = 0) -> str:
     """Kafka ``startingOffsets`` JSON from stored positions (``partition, from_offset``).
 
     Positions are one row per partition of one topic, a list bounded by the
     topic's partition count, so they are collected to configure the source.
-    Partitions without a position start at their earliest offset (-2).
+    Kafka needs every partition listed: those without a position, up to the
+    topic's number of ``partitions`` or the highest one stored, start at
+    their earliest offset (-2).
     With no position at all the source starts at the latest offset.
     """
     rows = positions.select("partition", "from_offset").collect()
     if not rows:
         return "latest"
-    return json.dumps({topic: {str(r["partition"]): int(r["from_offset"]) for r in rows}})
+    stored = {int(r["partition"]): int(r["from_offset"]) for r in rows}
+    return json.dumps({topic: {str(p): stored.get(p, -2) for p in range(max(partitions, *(p + 1 for p in stored)))}})
 
 
 def kafka_stream_options(brokers: str, topic: str, starting_offsets: str | None = None,

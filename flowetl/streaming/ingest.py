@@ -37,6 +37,8 @@ from flowetl.sinks.files import write_batch_folders
 from flowetl.sinks.tables import append_batch, claim_table, create_stream_table, write_ledger
 from flowetl.sources.messages import distinct_messages
 
+SEEN_BLOCK_BITS = 20  # offsets of one block of recorded coordinates
+
 
 @dataclass
 class IngestJob:
@@ -94,7 +96,7 @@ class IngestJob:
         def handle(batch: DataFrame, batch_id: int) -> None:
             run = run_id()
             label = f"{run}-{batch_id:010d}"
-            msgs = distinct_messages(batch) if self.deduplicate else batch
+            msgs = self._new_messages(spark, batch, run, batch_id) if self.deduplicate else batch
             split = with_fields(msgs, keep=["timestamp"]).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 if self.parse == "lenient":
@@ -134,6 +136,26 @@ class IngestJob:
 
         return handle
 
+    def _new_messages(self, spark: SparkSession, batch: DataFrame, run: str, batch_id: int) -> DataFrame:
+        """Each message of the batch once, without those that an earlier batch of this run held.
+
+        Coordinates are recorded by blocks of offsets, and only the blocks
+        that the batch touches are read again. What this batch recorded in an
+        attempt before is replaced, so a replay gives the same messages.
+        """
+        path = f"{self.ledger_path}_seen"
+        block = F.shiftright("offset", SEEN_BLOCK_BITS).alias("block")
+        own = batch.select("topic", "partition", "offset", block).distinct()
+        write_ledger(own.withColumn("run", F.lit(run)).withColumn("batch", F.lit(batch_id)), path)
+        seen = spark.read.schema("topic string, partition int, offset long, block long, run string, batch long").parquet(path)
+        seen = seen.where((F.col("run") == run))
+        blocks = seen.where(F.col("batch") == batch_id).select("topic", "partition", "block").distinct()
+        earlier = seen.where(F.col("batch") < batch_id).join(blocks, ["topic", "partition", "block"], "left_semi")
+        repeated = earlier.join(seen.where(F.col("batch") == batch_id), ["topic", "partition", "offset"], "left_semi").select(
+            "topic", "partition", "offset")
+        msgs = distinct_messages(batch)
+        return msgs if repeated.isEmpty() else msgs.join(repeated, ["topic", "partition", "offset"], "left_anti").select(batch.columns)
+
     def _reports(self, records: DataFrame, run: str, label: str) -> None:
         """Per-batch counts per load date and a tokenised preview, written beside the ledger."""
         date = self.layout.date_column

@@ -38,6 +38,6 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 def new_database(spark: SparkSession, purpose: str) -> str:
     """Create a fresh catalog database stored in a new run folder; return its name."""
     location = new_run_dir(spark, purpose)
-    name = f"flowetl_{purpose}_{location.rsplit('/', 1)[1][:12]}"
+    name = f"flowetl_{purpose}_{location.rsplit('/', 1)[1]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name

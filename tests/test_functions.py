@@ -126,10 +126,9 @@ def test_key_hidden_from_plans(spark):
 
     key = "another-key-0002"  # made up for the test
     df = spark.range(2).select(crypto.encrypt_column(F.col("id"), key).alias("t"))
-    crypto.hide_key(spark, key)
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
         df.explain("extended")
         df.explain("formatted")
     assert key not in buf.getvalue() and key.encode().hex() not in buf.getvalue().lower()
-    assert crypto.REDACTION_MARKER in spark.conf.get("spark.sql.redaction.string.regex")
+    assert key not in str(spark.sparkContext.getConf().getAll()) + str(spark.conf.getAll)

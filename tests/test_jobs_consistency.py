@@ -12,7 +12,7 @@ def blank_dates_as_null(df):
 
 def test_stream_equals_backfill(spark, odd):
     streamed = spark_rows(jobs.ingest_lenient_to_files(spark, odd))
-    backfilled = spark_rows(jobs.backfill_dump_to_table(spark, odd))
+    backfilled = spark_rows(blank_dates_as_null(jobs.backfill_dump_to_table(spark, odd)))
     only_stream, only_backfill = diff(streamed, backfilled)
     assert not only_stream and not only_backfill
 
@@ -21,7 +21,7 @@ def test_stream_table_equals_strict_parse(spark, odd):
     lay = common.layout(spark, odd)
     table = spark_rows(jobs.ingest_routed_to_tables(spark, odd, "n"))
     strict = feed.parse_strict(spark, odd).where(F.col("topic") == common.MAIN_TOPIC).select(*lay.names)
-    only_table, only_parse = diff(table, spark_rows(blank_dates_as_null(strict)))
+    only_table, only_parse = diff(table, spark_rows(strict))
     assert not only_table and not only_parse
 
 

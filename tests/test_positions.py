@@ -77,7 +77,8 @@ def test_kafka_starting_offsets(spark):
     from flowetl.sources.messages import kafka_stream_options, starting_offsets
 
     pos = spark.createDataFrame([(0, 10), (3, 7)], "partition int, from_offset bigint")
-    assert json.loads(starting_offsets("flows", pos)) == {"flows": {"0": 10, "3": 7}}
+    assert json.loads(starting_offsets("flows", pos)) == {"flows": {"0": 10, "1": -2, "2": -2, "3": 7}}
+    assert json.loads(starting_offsets("flows", pos, 6))["flows"]["5"] == -2
     assert starting_offsets("flows", pos.limit(0)) == "latest"
     opts = kafka_stream_options("b:9092", "flows", starting_timestamp=1770595200000)
     assert opts["subscribe"] == "flows" and opts["startingTimestamp"] == "1770595200000"

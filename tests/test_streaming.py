@@ -179,6 +179,15 @@ def test_many_batches_over_dump_files(spark, small, run):
     assert want + rejected == messages
 
 
+def test_copies_in_later_batches_count_once(spark, run):
+    folder = f"{run}/in"
+    write_input(spark, folder, [message(0, i, payload()) for i in range(5)])
+    ingest(spark, job(run), folder)
+    write_input(spark, folder, [message(0, i, payload()) for i in range(3, 8)])
+    ingest(spark, job(run), folder)
+    assert read_batch_folders(spark, f"{run}/out").count() == 8
+
+
 def test_fail_mode_stops_and_commits_nothing(spark, run):
     folder = f"{run}/in"
     write_input(spark, folder, [message(0, 0, payload()), message(0, 1, payload().replace(b",55566,", b",n/a,"))])
