@@ -124,6 +124,10 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
 
 def good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns.
+
+    Rows are written with their verdict first: a filter on the verdict itself
+    would be pushed below it and evaluate every rule again.
+    """
     rows = docs.select(F.struct("*").alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return _judged(rows).where("kept").select("_row.*")
+    return staged(_judged(rows).select("_row", "kept"), "quality").where("kept").select("_row.*")
