@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowetl.functions.timing import batch_start
 from flowetl.layout import FLOW, Layout
-from flowetl.operators.parse import COORDS, parse_lenient, parse_strict, with_fields
+from flowetl.operators.parse import COORDS, parse_lenient, parse_strict, typed_columns, width_filter, with_fields
 from flowetl.operators.privacy import anonymize_table
 from flowetl.sources.messages import distinct_messages
 
@@ -56,13 +56,16 @@ def batch_preview(messages: DataFrame, key: str, layout: Layout = FLOW, seconds:
                   rows: int = 20) -> DataFrame:
     """The first ``rows`` anonymised records of each batch, by partition then offset.
 
-    The subscriber number is tokenised before anything is shown. The ranking
-    is a window per batch; Spark's window group limit keeps only ``rows``
-    candidates per batch on each task before the shuffle finishes the ranking.
+    Messages are ranked by their coordinates before they are typed; copies
+    share a rank. Spark's window group limit keeps only the first ranks of
+    each task, so the shuffle carries those payloads and no others. The
+    subscriber number is tokenised before anything is shown.
     """
-    typed = distinct_messages(parse_lenient(with_batch(messages, seconds), layout, keep=["batch_start"]))
+    accepted = width_filter(with_fields(with_batch(messages, seconds), ["batch_start"]), layout.width)
     w = Window.partitionBy("batch_start").orderBy("partition", "offset")
-    first = typed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= rows).drop("_rank", "topic")
+    ranked = accepted.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= rows)
+    first = distinct_messages(ranked.select("batch_start", "partition", "offset", "fields")).select(
+        "batch_start", "partition", "offset", *typed_columns(layout))
     shown = anonymize_table(first, "y", key, layout.key_column)
     rest = [c for c in shown.columns if c not in ("batch_start", "partition", "offset")]
     return shown.select("batch_start", "partition", "offset", *rest)

@@ -156,22 +156,26 @@ def consumer_lag(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """Per group and partition: end of log, stored position, lag and pending messages.
 
     ``messages`` are one topic's; ``stored`` is :func:`stored_offsets` for
-    that topic. Each message meets the stored positions of its partition
-    (one per consumer group, a list bounded by configuration), broadcast
-    after a size check, so counting pending messages needs no shuffle of
-    the log beyond the de-duplication.
+    that topic. Every message is counted once, under the highest stored
+    position of its partition that it has reached; each group then adds up
+    the counts from its own position on. The work on the log does not grow
+    with the number of groups.
     """
     distinct = distinct_messages(messages.select("topic", "partition", "offset"))
     positions = stored.select("group_id", "topic", "partition", "from_offset")
     groups = stored.select("group_id", "topic").distinct()
-    bounds = distinct.groupBy("topic", "partition").agg(
-        (F.max("offset") + F.lit(1)).alias("latest_offset"), F.count(F.lit(1)).alias("_all")
+    marks = positions.groupBy("topic", "partition").agg(F.collect_set("from_offset").alias("_marks"))
+    reached = F.array_max(F.filter("_marks", lambda mark: mark <= F.col("offset")))
+    counts = join_small(distinct, marks, ["topic", "partition"], "left").groupBy(
+        "topic", "partition", reached.alias("_reached")).agg(F.count("*").alias("_n"), F.max("offset").alias("_last"))
+    bounds = counts.groupBy("topic", "partition").agg(
+        (F.max("_last") + F.lit(1)).alias("latest_offset"), F.sum("_n").alias("_all")
     )
     grid = bounds.join(groups, "topic").join(positions, ["group_id", "topic", "partition"], "left")
     pending = (
-        join_small(distinct, positions, ["topic", "partition"])
-        .where(F.col("offset") >= F.col("from_offset"))
-        .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("_pending"))
+        positions.join(counts, ["topic", "partition"])
+        .where(F.col("_reached") >= F.col("from_offset"))
+        .groupBy("group_id", "topic", "partition").agg(F.sum("_n").alias("_pending"))
     )
     out = grid.join(pending, ["group_id", "topic", "partition"], "left")
     return out.select(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowetl.operators import batches as B
 from flowetl.operators import parse as P
 from flowetl.operators import profiles as R
+from flowetl.operators import usage as U
 from flowetl.plans import common
 
 
@@ -108,3 +109,14 @@ def shared_token_report(spark: SparkSession, tables_dir: str, key: str | None =
 def rejections_by_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per probe and arrival day: messages, strict acceptances and refusals by reason."""
     return R.rejections_by_probe(common.messages(spark, tables_dir), common.layout(spark, tables_dir))
+
+
+def network_quality_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Round-trip times and quality scores per load date, site and radio technology."""
+    return U.network_quality_by_site(common.messages(spark, tables_dir), common.layout(spark, tables_dir))
+
+
+def subscriber_sessions(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Usage sessions of each subscriber, under the subscriber's token."""
+    return U.subscriber_sessions(common.messages(spark, tables_dir), common.key(spark, key),
+                                 common.layout(spark, tables_dir))
