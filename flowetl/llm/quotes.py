@@ -80,13 +80,19 @@ def link_quotes(messages: DataFrame, scope: str = "conv_id", turn: str = "turn",
 
 
 def _roots(links: DataFrame) -> DataFrame:
-    """(scope, turn, answers, root, depth) by pointer doubling: each pass doubles the steps looked back."""
-    chain = staged(links.withColumn("root", F.col("answers")).withColumn("depth", F.lit(1).cast("long")), "quote_chain")
-    while True:
-        above = chain.select("scope", F.col("turn").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
-        longer = staged(chain.join(above, ["scope", "root"], "left").select(
+    """(scope, turn, answers, root, depth) by pointer doubling: each pass doubles the steps looked back.
+
+    Messages that have reached their root are set aside; later passes look
+    them up but don't work on them again.
+    """
+    moving = staged(links.withColumn("root", F.col("answers")).withColumn("depth", F.lit(1).cast("long")), "quote_chain")
+    settled = moving.limit(0)
+    while not moving.isEmpty():
+        above = settled.union(moving).select(
+            "scope", F.col("turn").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
+        longer = staged(moving.join(above, ["scope", "root"], "left").select(
             "scope", "turn", "answers", F.coalesce("higher", "root").alias("root"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")), "quote_chain")
-        chain = longer.drop("moved")
-        if longer.where("moved").isEmpty():
-            return chain
+        settled = settled.union(longer.where("not moved").drop("moved"))
+        moving = longer.where("moved").drop("moved")
+    return settled
