@@ -17,6 +17,7 @@ from flowetl.llm.staging import staged
 
 SPACE = r"\x20\x09-\x0D"
 WINDOW = 8  # words
+STRETCH = 1_000  # words among which repeated ones are counted
 SAMPLE_ROWS = 400  # documents that rule costs are measured on
 
 
@@ -28,13 +29,21 @@ def document_rules(text: Column) -> dict[str, Column]:
         "symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")) * 10 > words,
         # Fewer than seven in ten words hold a letter.
         "few_letters": F.regexp_count(text, F.lit(rf"[^{SPACE}\p{{L}}]*\p{{L}}[^{SPACE}]*")) * 10 < words * 7,
-        # Fewer than one word in five is new to the text.
-        "monotonous": F.size(F.array_distinct(F.split(text, f"[{SPACE}]+"))) * 5 < words,
+        # Fewer than one word in five is new to its stretch of the text. In a whole text, that share falls with length.
+        "monotonous": _distinct_words(text) * 5 < words,
         # Words are longer on average than any prose has them.
         "long_words": F.length(text) > words * 25,
     }
 
 
+def _distinct_words(text: Column) -> Column:
+    """Distinct words of each stretch of ``STRETCH`` words, added up over the text."""
+    # The outer transform holds the words, so that they are split once rather than for each stretch.
+    return F.transform(F.array(F.split(text, f"[{SPACE}]+")), lambda words: F.aggregate(
+        F.sequence(F.lit(1), F.size(words), F.lit(STRETCH)), F.lit(0),
+        lambda n, at: n + F.size(F.array_distinct(F.slice(words, at, F.lit(STRETCH))))))[0]
+
+
 def order_rules(docs: DataFrame, rules: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names, most rejections per second of work first, as measured on at most ``sample_rows`` rows."""
     sample = staged(docs.limit(sample_rows), "quality_sample")
