@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from flowetl.llm.staging import staged
 
 SPACE = r"\x20\x09-\x0D"
+# Letters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 WINDOW = 8  # words
 STRETCH = 1_000  # words among which repeated ones are counted
 SAMPLE_ROWS = 400  # documents that rule costs are measured on
@@ -24,6 +26,7 @@ SAMPLE_ROWS = 400  # documents that rule costs are measured on
 def document_rules(text: Column) -> dict[str, Column]:
     """Conditions that reject a document; each reads the text alone."""
     words = F.regexp_count(text, F.lit(f"[^{SPACE}]+"))
+    word_chars = F.length(F.regexp_replace(text, f"[{SPACE}]+", ""))
     return {
         # Symbols of markup, tables and keyboard noise: more than one for each ten words.
         "symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")) * 10 > words,
@@ -31,8 +34,10 @@ def document_rules(text: Column) -> dict[str, Column]:
         "few_letters": F.regexp_count(text, F.lit(rf"[^{SPACE}\p{{L}}]*\p{{L}}[^{SPACE}]*")) * 10 < words * 7,
         # Fewer than one word in five is new to its stretch of the text. In a whole text, that share falls with length.
         "monotonous": _distinct_words(text) * 5 < words,
-        # Words are longer on average than any prose has them.
-        "long_words": F.length(text) > words * 25,
+        # Words are longer on average than any prose has them, in a text that is not mostly in a script without word
+        # spaces. The first condition is cheap and holds wherever the second does.
+        "long_words": (F.length(text) > words * 25) & (word_chars > words * 25)
+        & (F.regexp_count(text, F.lit(UNSPACED)) * 2 <= word_chars),
     }
 
 

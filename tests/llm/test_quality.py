@@ -18,3 +18,13 @@ def test_long_texts(spark):
     dull = random.choices(words[:100], k=50_000)
     assert len(set(prose)) * 5 < len(prose)
     assert kept(spark, [" ".join(prose), " ".join(prose[:500]), " ".join(dull), " ".join(dull[:900])]) == [True, True, False, False]
+
+
+def test_long_words(spark):
+    """Lines made up for the test, in scripts without word spaces and with deep indentation."""
+    random.seed(5)
+    chinese = "\n".join("".join(chr(random.randrange(0x4E00, 0x9000)) for _ in range(40)) + "。" for _ in range(30))
+    thai = "\n".join("".join(chr(random.randrange(0x0E01, 0x0E2F)) for _ in range(40)) for _ in range(30))
+    indented = "\n".join(" " * 40 + f"word{i}" for i in range(30))
+    codes = " ".join("".join(random.choices("abcdefghij", k=40)) for _ in range(30))
+    assert kept(spark, [chinese, thai, indented, codes]) == [True, True, True, False]
