@@ -1,9 +1,9 @@
 """Conversations from messages that quote each other, mail style.
 
 A line's quote level is the number of ``>`` before its text. Runs of lines
-of one level are passages. Quoted passages are normalised, hashed and joined
-to the messages that first said them; the outermost quote names the message
-that is being answered. The result lists each conversation in reply order,
+of one level are passages. Quoted passages, their paragraphs and their lines
+are normalised, hashed and joined to the messages that first said them; the
+outermost quote names the message that is being answered. The result lists each conversation in reply order,
 without the quotes.
 """
 
@@ -44,6 +44,26 @@ def passage_hash(text: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))))
 
 
+def pieces(text: Column) -> Column:
+    """array<struct<size, hash, chars>>: a passage whole (size 0), by paragraph (1) and by line (2).
+
+    What equals the next larger piece is not repeated.
+    """
+    def cut(size: int, parts: Column) -> Column:
+        return F.transform(F.filter(parts, lambda part: part.rlike(r"\S")), lambda part: F.struct(
+            F.lit(size).alias("size"), passage_hash(part).alias("hash"), _chars(part).alias("chars")))
+
+    whole = F.array(F.struct(F.lit(0).alias("size"), passage_hash(text).alias("hash"), _chars(text).alias("chars")))
+    none = F.slice(whole, 1, 0)
+    paragraphs = F.when(text.rlike(r"\n\s*\n"), cut(1, F.split(text, r"\n\s*\n"))).otherwise(none)
+    lines = F.when(text.contains("\n"), cut(2, F.split(text, "\n"))).otherwise(none)
+    return F.concat(whole, paragraphs, lines)
+
+
+def _chars(text: Column) -> Column:
+    return F.length(F.regexp_replace(text, r"\s+", ""))
+
+
 def link_quotes(messages: DataFrame, scope: str = "conv_id", turn: str = "turn", role: str = "role",
                 text: str = "text") -> DataFrame:
     """One row per message: (scope, turn, role, text, answers, root, depth).
@@ -55,6 +75,10 @@ def link_quotes(messages: DataFrame, scope: str = "conv_id", turn: str = "turn",
     by scope, root, depth and turn, the rows read as reply-ordered
     conversations.
 
+    A quote may leave out paragraphs or lines of what it quotes, or be broken up
+    by answers; a passage counts when at least half of it is found. Lines
+    that were both cut and wrapped anew are not recognised.
+
     Quotes count within one ``scope`` and only from earlier turns. A passage
     said more than once belongs to the first message that said it; of several
     quoted messages the latest is the one answered. Null texts count as
@@ -66,12 +90,16 @@ def link_quotes(messages: DataFrame, scope: str = "conv_id", turn: str = "turn",
                            F.col(role).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("said")).distinct()
     parsed = staged(rows.withColumn("id", F.xxhash64("scope", "turn", "role", "said"))
                     .withColumn("passages", passages(F.col("said"))).drop("said"), "quotes")
-    single = parsed.where("scope is not null and turn is not null").select(
-        "scope", "turn", F.explode("passages").alias("p")).select(
-        "scope", "turn", F.col("p.level").alias("level"), passage_hash(F.col("p.text")).alias("hash"))
+    near = parsed.where("scope is not null and turn is not null").select("scope", "turn", "id", F.posexplode(
+        F.filter("passages", lambda p: p.level <= 1)).alias("passage", "p"))
+    single = near.select("scope", "turn", "id", "passage", F.col("p.level").alias("level"), _chars(F.col("p.text")).alias("all"),
+                         F.explode(pieces(F.col("p.text"))).alias("piece")).select("*", "piece.*").drop("piece")
     first = single.where("level = 0").groupBy("scope", "hash").agg(F.min("turn").alias("answers"))
-    links = (single.where("level = 1").distinct().join(first, ["scope", "hash"]).where("answers < turn")
-             .groupBy("scope", "turn").agg(F.max("answers").alias("answers")))
+    found = single.where("level = 1").join(first, ["scope", "hash"]).where("answers < turn")
+    # Larger pieces were never said before their lines were, so the latest speaker is that of the largest piece found.
+    share = F.greatest(*[F.sum(F.when(F.col("size") == size, F.col("chars")).otherwise(0)) for size in range(3)])
+    links = (found.groupBy("scope", "turn", "id", "passage", "all").agg(share.alias("found"), F.max("answers").alias("answers"))
+             .where(F.col("found") * 2 >= F.col("all")).groupBy("scope", "turn").agg(F.max("answers").alias("answers")))
     tree = _roots(links)
     own = F.array_join(F.transform(F.filter("passages", lambda p: p.level == 0), lambda p: p.text), "\n")
     return parsed.select("scope", "turn", "role", own.alias("text")).join(tree, ["scope", "turn"], "left").select(
