@@ -15,23 +15,22 @@ from pyspark.sql import functions as F
 from flowetl.llm.staging import staged
 
 QUOTE = r"^(\s*>)+ ?"
-ATTRIBUTION = r"^[^>\n]{0,200}(wrote|writes|schrieb|écrit|escribió)\s*:\s*$"
+ATTRIBUTION = r"(?m)^[^>\n]{0,200}(wrote|writes|schrieb|écrit|escribió)[^\S\n]*:[^\S\n]*\n(?=\s*>)"
 
 
 def passages(text: Column) -> Column:
     """array<struct<level, text>>: runs of lines with one quote level, in order.
 
     Blank lines belong to the run around them; lines that only announce a
-    quote ("... wrote:") are left out.
+    quote ("... wrote:") are left out if one follows.
     """
-    lines = F.transform(F.split(text, r"\r?\n", -1), lambda line: F.struct(
+    lines = F.transform(F.split(F.regexp_replace(text, ATTRIBUTION, ""), r"\r?\n", -1), lambda line: F.struct(
         F.length(F.regexp_replace(F.regexp_extract(line, QUOTE, 0), r"[^>]", "")).alias("level"),
         F.regexp_replace(line, QUOTE, "").alias("text")))
-    spoken = F.filter(lines, lambda x: ~((x.level == 0) & x.text.rlike(ATTRIBUTION)))
     # Each line becomes one string, marked where the level changes; splitting at the marks gives the runs.
-    levels = F.transform(spoken, lambda x: x.level)
+    levels = F.transform(lines, lambda x: x.level)
     before = F.concat(F.array(F.lit(-1)), levels)
-    marked = F.zip_with(spoken, F.slice(before, 1, F.size(spoken)), lambda x, last: F.concat(
+    marked = F.zip_with(lines, F.slice(before, 1, F.size(lines)), lambda x, last: F.concat(
         F.when(x.level != last, F.concat(F.lit("\x01"), x.level.cast("string"), F.lit("\x02"))).otherwise(F.lit("\n")), x.text))
     runs = F.filter(F.split(F.array_join(marked, ""), "\x01"), lambda r: r.contains("\x02"))
     return F.filter(F.transform(runs, lambda r: F.struct(

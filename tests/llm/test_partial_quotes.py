@@ -19,3 +19,9 @@ def test_partial_quotes(spark):
         "> And more.\nNo.",  # one line
         "> Hello,\n> this was said in no message here.\nWho wrote that?",
     ) == [None, None, 0, 0, 1, None]
+
+
+def test_lines_that_announce_quotes(spark):
+    rows = [(1, 0, "user", "As Darwin wrote:\nplain text"), (1, 1, "user", "Ann wrote:\n\n> plain text\nYes")]
+    found = link_quotes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert [r.text for r in found.orderBy("turn").collect()] == ["As Darwin wrote:\nplain text", "Yes"]
