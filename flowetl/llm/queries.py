@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowetl.llm import bytebpe, decontaminate, quality, setjoin, sharding, toxicity, urlfilter, wordpiece
+from flowetl.llm import bytebpe, decontaminate, quality, setjoin, sharding, toxicity, urlfilter, whitening, wordpiece
 from flowetl.llm.vocabulary import token_ranks
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -84,3 +84,8 @@ def token_digests(decoded: DataFrame, *more: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, copied or paraphrased."""
     return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of every usable vector along the eight main components of all, each with unit variance."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
