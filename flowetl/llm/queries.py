@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowetl.llm import bytebpe, decontaminate, quality, setjoin, sharding, toxicity, urlfilter, whitening, wordpiece
+from flowetl.llm import bytebpe, decontaminate, packing, quality, setjoin, sharding, toxicity, urlfilter, whitening, wordpiece
 from flowetl.llm.vocabulary import token_ranks
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -33,6 +33,12 @@ def ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
 
 
+def tokenizer_file(name: str) -> str:
+    """The text of a tokenizer's JSON file in the folder that the environment variable TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and greedy word-piece tokens of every document."""
     return wordpiece.count_tokens(table(spark, folder, "documents"), token_ranks(ranks_path()))
@@ -89,3 +95,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Coordinates of every usable vector along the eight main components of all, each with unit variance."""
     return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens placed in training sequences of at most 2,048 tokens."""
+    return packing.pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
