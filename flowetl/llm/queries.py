@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowetl.llm import bytebpe, decontaminate, packing, quality, setjoin, sharding, toxicity, urlfilter, whitening, wordpiece
+from flowetl.llm import alignment, bytebpe, decontaminate, packing, quality, setjoin, sharding, toxicity, urlfilter, whitening, wordpiece
 from flowetl.llm.vocabulary import token_ranks
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -39,6 +39,12 @@ def tokenizer_file(name: str) -> str:
         return file.read()
 
 
+def piece_model(name: str) -> bytes:
+    """A sentence-piece model in the same folder."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and greedy word-piece tokens of every document."""
     return wordpiece.count_tokens(table(spark, folder, "documents"), token_ranks(ranks_path()))
@@ -100,3 +106,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens placed in training sequences of at most 2,048 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are."""
+    found = alignment.align_tokenizers(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), piece_model("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -43,6 +43,10 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = True
         self._forget()
 
+    def vocabulary(self) -> dict[str, int]:
+        """Every token as its file writes it, with its id."""
+        return self._tokenizer.get_vocab(with_added_tokens=True)
+
     def _forget(self) -> None:
         self._hashes, self._word = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self._start, self._size, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
