@@ -7,7 +7,9 @@ their ids are remembered and looked up for a whole column at a time.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +19,7 @@ from tokenizers import Tokenizer
 from flowetl.llm.pretokens import pretokens_of
 from flowetl.llm.wordbytes import word_hashes
 
-REMEMBERED = 1 << 18  # words; beyond that the memory starts afresh
+REMEMBERED = 1 << 20  # words; beyond that the memory starts afresh
 
 
 class TokenRun(NamedTuple):
@@ -39,6 +41,7 @@ class WordEncoder:
     """A tokenizer (its file's JSON text) with a memory of the words met so far; special tokens are ordinary text."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task its core
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._forget()
@@ -53,14 +56,14 @@ class WordEncoder:
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Encode words that are new, given with their hashes in rising order."""
-        found = [self._tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         size = np.array([len(ids) for ids in found], np.int64)
         place = np.searchsorted(self._hashes, hashes)
         self._hashes = np.insert(self._hashes, place, hashes)
         self._word = np.insert(self._word, place, len(self._size) + np.arange(len(words)))
         self._start = np.append(self._start, len(self._ids) + np.cumsum(size) - size)
         self._size = np.append(self._size, size)
-        self._ids = np.append(self._ids, np.concatenate([np.array(ids, np.int32) for ids in found]))
+        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(found), np.int32, size.sum()))
 
     def encode(self, column: pa.Array) -> Iterator[TokenRun]:
         """The ids of a text column, a few megabytes of whole texts at a time; null counts as empty."""
