@@ -17,7 +17,8 @@ message is read::
 ``table`` the strict job appending to a catalog table, and ``routed`` the
 strict job writing clear or anonymised records to the table the flag picks.
 A new checkpoint starts at the latest offsets, at a group's stored positions
-(``--positions``) or at a time (``--start-at``); an existing checkpoint
+(``--positions``), after an earlier run's ledger (``--ledger``) or at a time
+(``--start-at``); an existing checkpoint
 always resumes where it stopped.
 """
 
@@ -32,7 +33,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from flowetl.functions.crypto import resolve_key
-from flowetl.operators.positions import stored_offsets
+from flowetl.layout import FLOW, Layout, load_layout
+from flowetl.operators.positions import ledger_positions, stored_offsets
 from flowetl.operators.settings import REQUIRED_SETTINGS, SETTING_PREFIX, validate_settings
 from flowetl.sources.messages import starting_offsets, stream_messages
 from flowetl.streaming.ingest import IngestJob
@@ -60,9 +62,9 @@ def settings_frame_from_conf(spark: SparkSession, run_name: str = "submitted"):
     return spark.createDataFrame(rows, "run_name string, setting string, value string, set_at timestamp")
 
 
-def resolve_settings(spark: SparkSession, settings, run_name: str) -> RunSettings:
+def resolve_settings(spark: SparkSession, settings, run_name: str, width: int = FLOW.width) -> RunSettings:
     """Validate one run's settings; stop with every problem listed if any."""
-    rows = validate_settings(settings.where(F.col("run_name") == run_name)).collect()
+    rows = validate_settings(settings.where(F.col("run_name") == run_name), width).collect()
     if not rows:
         raise SystemExit(f"no settings for run {run_name!r}")
     row = rows[0]
@@ -76,13 +78,13 @@ def resolve_settings(spark: SparkSession, settings, run_name: str) -> RunSetting
 
 
 def build_job(mode: str, run: RunSettings, checkpoint: str, key: str | None, table: str | None,
-              on_error: str = "reject", rtt_sentinel: int | None = None) -> IngestJob:
+              on_error: str = "reject", rtt_sentinel: int | None = None, layout: Layout = FLOW) -> IngestJob:
     flag = "y" if run.anonymize else "n"
     common = dict(
         topic=run.topic, checkpoint=checkpoint, group=run.group_id, anonymize=flag, key=key,
         quarantine_path=f"{run.path}_quarantine", ledger_path=f"{run.path}_ledger",
         interval_seconds=run.interval_seconds, deduplicate=False, reports_path=f"{run.path}_reports",
-        on_error=on_error, rtt_sentinel=rtt_sentinel,
+        on_error=on_error, rtt_sentinel=rtt_sentinel, layout=layout, width=run.width,
     )
     if mode == "files":
         return IngestJob(output=run.path, sink="folders", parse="lenient", **common)
@@ -110,6 +112,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--run", default="submitted", help="run name in the settings table")
     parser.add_argument("--table", help="catalog table for the table modes")
     parser.add_argument("--positions", help="path of an offset_saves table to resume from")
+    parser.add_argument("--ledger", help="ledger folder of an earlier run to go on after, when its checkpoint is lost")
+    parser.add_argument("--partitions", type=int, default=0,
+                        help="number of partitions the topic has now; those without a position start at their first message")
+    parser.add_argument("--layouts", help="path of a record_layouts table; default: the built-in flow layout")
+    parser.add_argument("--layout", default="flow", help="name of the layout in that table")
     parser.add_argument("--start-at", help="start a new checkpoint at this UTC time (yyyy-MM-ddTHH:mm:ss)")
     parser.add_argument("--fail-on-error", action="store_true",
                         help="strict modes: stop at the first malformed record instead of rejecting it")
@@ -121,17 +128,21 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"flowetl-{args.mode}").getOrCreate()
     settings = (spark.read.parquet(args.settings) if args.settings
                 else settings_frame_from_conf(spark, args.run))
-    run = resolve_settings(spark, settings, args.run)
+    layout = load_layout(spark.read.parquet(args.layouts), args.layout) if args.layouts else FLOW
+    run = resolve_settings(spark, settings, args.run, layout.width)
     key = resolve_key(spark, None) if run.anonymize else None
     job = build_job(args.mode, run, args.checkpoint, key, args.table,
-                    "fail" if args.fail_on_error else "reject", args.rtt_sentinel)
+                    "fail" if args.fail_on_error else "reject", args.rtt_sentinel, layout)
     start, start_ms = None, None
-    if args.positions and args.start_at:
-        raise SystemExit("give either --positions or --start-at")
+    if sum(map(bool, (args.positions, args.ledger, args.start_at))) > 1:
+        raise SystemExit("give only one of --positions, --ledger and --start-at")
     if args.positions:
         stored = stored_offsets(spark.read.parquet(args.positions))
         mine = stored.where((F.col("group_id") == run.group_id) & (F.col("topic") == run.topic))
-        start = starting_offsets(run.topic, mine.select("partition", "from_offset"))
+        start = starting_offsets(run.topic, mine.select("partition", "from_offset"), args.partitions)
+    elif args.ledger:
+        taken = ledger_positions(spark.read.parquet(args.ledger)).where(F.col("topic") == run.topic)
+        start = starting_offsets(run.topic, taken.select("partition", "from_offset"), args.partitions)
     elif args.start_at:
         start_ms = start_millis(args.start_at)
     else:

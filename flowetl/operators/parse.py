@@ -167,6 +167,20 @@ def rejections(split: DataFrame, layout: Layout = FLOW, keep: list[str] | None =
     )
 
 
+def realigned(split: DataFrame, width: int = FLOW.width, text_field: int = 22) -> DataFrame:
+    """Messages with more than ``width`` fields, their surplus joined to ``text_field`` again.
+
+    Commas inside that field (by default the user agent) are not quoted, so
+    each of them splits it and pushes all later fields one place on.
+    """
+    surplus = F.size("fields") - F.lit(width)
+    text = F.array_join(F.slice("fields", F.lit(text_field + 1), surplus + 1), ",")
+    fields = F.concat(F.slice("fields", 1, text_field), F.array(text),
+                      F.slice("fields", surplus + F.lit(text_field + 2), F.lit(width - text_field - 1)))
+    others = [c for c in split.columns if c not in ("fields", "field_count")]
+    return split.where(surplus > 0).select(*others, F.explode(F.array(fields)).alias("fields")).withColumn("field_count", F.size("fields"))
+
+
 def width_reason(width: int = FLOW.width) -> Column:
     """Why the lenient parse drops a message (null when it keeps it)."""
     return (

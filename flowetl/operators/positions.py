@@ -147,6 +147,11 @@ def resume_from_offsets(messages: DataFrame, positions: DataFrame) -> DataFrame:
     return kept.select(*messages.columns)
 
 
+def ledger_positions(ledger: DataFrame) -> DataFrame:
+    """Per (topic, partition), the offset after the last message that an ingest's own ledger records as taken."""
+    return ledger.groupBy("topic", "partition").agg(F.max("until_offset").alias("from_offset"))
+
+
 def start_positions_at(messages: DataFrame, at) -> DataFrame:
     """Per partition, the start offset of a run beginning at time ``at``."""
     return log_bounds(messages, at).select("topic", "partition", F.col("offset_at_time").alias("from_offset"))

@@ -18,11 +18,11 @@ from flowetl.functions.crypto import KEY_CONF, hidden_key
 from flowetl.functions.timing import batch_start
 from flowetl.operators import parse as P
 from flowetl.operators import positions as O
-from flowetl.operators.joins import join_small
 from flowetl.operators.privacy import anonymize_table, parse_flag
 from flowetl.plans import common
 from flowetl.sinks.files import read_batch_folders, write_batch_folders
-from flowetl.sinks.tables import append_batch, replace_dates, write_ledger
+from flowetl.sinks.flow_table import add_absent, create_flow_table, read_flow_table
+from flowetl.sinks.tables import replace_dates, write_ledger
 from flowetl.sources.messages import distinct_messages, read_table, starting_offsets, stream_messages
 from flowetl.streaming.ingest import IngestJob, run_to_completion
 from flowetl.workspace import new_database, new_run_dir
@@ -31,11 +31,6 @@ BATCH_SECONDS = 3600
 FILES_PER_BATCH = 64  # of an archive, in one micro-batch
 
 
-def read_flow_table(spark: SparkSession, table: str, date_column: str = "load_date") -> DataFrame:
-    """A flow table with its empty load dates, which the catalog keeps as null partitions."""
-    return spark.table(table).withColumn(date_column, F.coalesce(date_column, F.lit("")))
-
-
 def dump_glob(tables_dir: str) -> str:
     """Glob that matches the topic's dump alone in a tables folder, for the file stream source."""
     return f"{tables_dir.rstrip('/')}/flow_messages[.]parquet"
@@ -111,14 +106,21 @@ def field_count_of(msgs: DataFrame) -> Column:
     return F.when(fields.isNotNull(), F.size(fields))
 
 
-def table_append_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strict records appended per hourly batch to catalog table ``flow_records``."""
+def table_append_sink(spark: SparkSession, tables_dir: str, days: int = 5) -> DataFrame:
+    """Strict records appended to catalog table ``flow_records``, one batch for every ``days`` days of arrival.
+
+    The last batch is delivered twice, as after a failed commit; the table
+    takes each message once.
+    """
     lay = common.layout(spark, tables_dir)
-    db = new_database(spark, "table_append_sink")
-    table = f"{db}.flow_records"
-    records = P.parse_strict(archived_batches(spark, tables_dir, db), lay, keep=["batch"])
-    records = records.withColumnRenamed("batch", "ingest_batch")
-    append_batch(spark, records, table, F.col("ingest_batch"), checkpoint=db, date_column=lay.date_column)
+    table = f"{new_database(spark, 'table_append_sink')}.flow_records"
+    create_flow_table(spark, table, lay)
+    msgs = common.messages(spark, tables_dir).withColumn("day", F.unix_date(F.to_utc_timestamp("timestamp", F.current_timezone()).cast("date")))
+    span = msgs.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    starts = [] if span["first"] is None else list(range(span["first"], span["last"] + 1, days))
+    for start in [*starts, *starts[-1:]]:
+        batch = msgs.where(F.col("day").between(start, start + days - 1)).select(*P.COORDS, "value")
+        add_absent(P.parse_strict(distinct_messages(batch), lay), table, rebalance=True)
     return read_flow_table(spark, table).select(*lay.names)
 
 
@@ -199,11 +201,11 @@ def ingest_lenient_anonymized_to_files(spark: SparkSession, tables_dir: str, key
 
 
 def resume_stream(spark: SparkSession, tables_dir: str, group: str, topic: str = common.MAIN_TOPIC,
-                  brokers: str | None = None) -> DataFrame:
+                  brokers: str | None = None, partitions: int = 0) -> DataFrame:
     """The topic stream starting at the group's stored positions (inclusive).
 
     On a bus (``brokers``) the positions become the Kafka source's
-    ``startingOffsets``. Over a dump, the positions (one row per partition)
+    ``startingOffsets``, for as many ``partitions`` as the topic has now. Over a dump, the positions (one row per partition)
     are joined to the stream as a broadcast static table.
     """
     stored = O.stored_offsets(read_table(spark, tables_dir, "offset_saves"))
@@ -211,13 +213,11 @@ def resume_stream(spark: SparkSession, tables_dir: str, group: str, topic: str =
         "partition", F.col("from_offset")
     )
     if brokers is not None:
-        return stream_messages(spark, topic, brokers=brokers, starting_offsets=starting_offsets(topic, positions))
-    positions = positions.withColumnRenamed("from_offset", "_from")
+        return stream_messages(spark, topic, brokers=brokers, starting_offsets=starting_offsets(topic, positions, partitions))
     stream = stream_messages(spark, topic, path=dump_glob(tables_dir), max_files_per_trigger=FILES_PER_BATCH)
     if positions.isEmpty():
         return stream.where(F.lit(False))  # a new group starts at the end of the log
-    joined = join_small(stream, positions, ["partition"], "left")
-    return joined.where(F.col("offset") >= F.coalesce(F.col("_from"), F.lit(-(2**63)))).select(*stream.columns)
+    return O.resume_from_offsets(stream, positions)
 
 
 def ingest_resumable_to_table(spark: SparkSession, tables_dir: str, group: str = "flow-etl") -> DataFrame:

@@ -1,107 +1,36 @@
-"""Catalog tables partitioned by load date.
-
-Streaming appends are made replay-safe by giving every micro-batch its own
-second-level partition (``ingest_batch``, unique across runs) and writing it
-with dynamic partition overwrite: a replayed batch replaces exactly what its
-first attempt wrote, and partitions are registered in the catalog as usual.
-Backfills replace whole load-date partitions.
-"""
+"""Catalog tables partitioned by load date whose dates are replaced as a whole, and ledgers of batches."""
 
 from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-INGEST_BATCH = "ingest_batch"
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-CHECKPOINT_PROPERTY = "flowetl.checkpoint"
 
 
 @contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Make ``insertInto(..., overwrite)`` replace only the partitions written.
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Settings that hold for the duration of a write and are restored afterwards.
 
-    ``insertInto`` takes the mode from the session, not from writer options,
-    so it is set for the duration of the insert and restored afterwards.
-    Pass the written DataFrame's own session: a streaming batch runs in a
-    clone of the session that started the query.
+    ``insertInto`` takes them from the session, not from writer options. Pass
+    the written DataFrame's own session: a streaming batch runs in a clone of
+    the session that started the query.
     """
-    previous = spark.conf.get(OVERWRITE_MODE)
-    spark.conf.set(OVERWRITE_MODE, "dynamic")
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(OVERWRITE_MODE, previous)
+        for name, value in previous.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
-def claim_table(spark: SparkSession, table: str, checkpoint: str) -> None:
-    """Tie a streamed table to one checkpoint; refuse a different one.
-
-    A new checkpoint restarts batch numbering and reading positions, so
-    letting it write into a table another checkpoint fills would repeat or
-    skip data silently.
-    """
-    if not table_exists(spark, table):
-        return
-    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-    owner = props.get(CHECKPOINT_PROPERTY)
-    if owner is None:
-        raise RuntimeError(f"table {table} was not written by a checkpointed ingest; refusing to stream into it")
-    if owner != checkpoint:
-        raise RuntimeError(f"table {table} belongs to checkpoint {owner}; refusing new checkpoint {checkpoint}")
-
-
-def create_stream_table(spark: SparkSession, table: str, layout, anonymized: bool, checkpoint: str) -> None:
-    """Create the table a streamed ingest appends to, tied to its checkpoint, if it is missing.
-
-    Creating it up front, with the checkpoint recorded in the same
-    statement, leaves no moment where a crash could leave the table
-    without its owner.
-    """
-    if table_exists(spark, table):
-        return
-    cols = [(c.name, c.dtype) for c in layout.columns if c.name != layout.date_column]
-    if anonymized:
-        cols = [c for c in cols if c[0] != layout.key_column] + [(layout.key_column, "string")]
-    columns = ", ".join(f"`{n}` {t}" for n, t in cols)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({columns}, `{layout.date_column}` string, `{INGEST_BATCH}` string) "
-        f"USING parquet PARTITIONED BY (`{layout.date_column}`, `{INGEST_BATCH}`) "
-        f"TBLPROPERTIES ('{CHECKPOINT_PROPERTY}' = '{checkpoint}')"
-    )
-
-
-def append_batch(spark: SparkSession, records: DataFrame, table: str, batch_id, checkpoint: str,
-                 date_column: str = "load_date", rebalance: bool | None = None) -> None:
-    """Append batches to ``table``; writing the same batch again replaces it.
-
-    ``batch_id`` is one batch's id text, or a Column giving each row's batch.
-    With ``rebalance`` (the default for a Column, when one job writes many
-    batches of an archive) rows are redistributed by partition first so each
-    partition gets files of the advisory size.
-    """
-    df = records.withColumn(INGEST_BATCH, batch_id if isinstance(batch_id, Column) else F.lit(batch_id))
-    df = df.select(*[c for c in df.columns if c not in ("topic", "partition", "offset")])
-    if rebalance if rebalance is not None else isinstance(batch_id, Column):
-        df = df.hint("rebalance", date_column, INGEST_BATCH)
-    if not table_exists(spark, table):
-        (
-            df.write.format("parquet").option("compression", "snappy")
-            .partitionBy(date_column, INGEST_BATCH).saveAsTable(table)
-        )
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{CHECKPOINT_PROPERTY}' = '{checkpoint}')")
-        return
-    cols = spark.table(table).columns
-    with dynamic_partition_overwrite(df.sparkSession):
-        df.select(*cols).write.insertInto(table, overwrite=True)
-
-
 def replace_dates(spark: SparkSession, records: DataFrame, table: str, date_column: str = "load_date",
                   rebalance: bool = True) -> None:
     """Write records into ``table``, replacing only the load-date partitions they hold.
@@ -110,9 +39,10 @@ def replace_dates(spark: SparkSession, records: DataFrame, table: str, date_colu
     the rows are redistributed by load date first, and adaptive execution
     sizes the write tasks: small days are merged into one task and a day
     holding most rows is split over many, so each day gets a few files of
-    the advisory size instead of one small file per upstream task.
+    the advisory size instead of one small file per upstream task. Records
+    that carry their messages' coordinates keep them, so that a live ingest
+    can go on with the table.
     """
-    records = records.select(*[c for c in records.columns if c not in ("topic", "partition", "offset")])
     if rebalance:
         records = records.hint("rebalance", date_column)
     if not table_exists(spark, table):
@@ -122,7 +52,7 @@ def replace_dates(spark: SparkSession, records: DataFrame, table: str, date_colu
         )
         return
     cols = spark.table(table).columns
-    with dynamic_partition_overwrite(records.sparkSession):
+    with session_settings(records.sparkSession, {OVERWRITE_MODE: "dynamic"}):
         records.select(*cols).write.insertInto(table, overwrite=True)
 
 

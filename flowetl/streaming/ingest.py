@@ -9,12 +9,13 @@ Per micro-batch (``foreachBatch``) the job:
    anything is written or shown,
 4. writes accepted records, if any, to Parquet folders per load date and
    batch, or to a catalog table partitioned by load date,
-5. writes refused messages, with reasons, to a quarantine,
+5. writes refused messages, with reasons, to a quarantine folder, or to the
+   rejection table of the catalog table,
 6. records the batch's start and end positions per partition in a ledger.
 
-Every write of a batch replaces what an earlier attempt of the same batch
-wrote, so a batch replayed after a crash (``foreachBatch`` is at-least-once)
-leaves no duplicate. Batch ids are prefixed by the streaming query id, which
+A batch may be delivered again after a crash (``foreachBatch`` is
+at-least-once). Folders and ledgers of a batch replace those of its earlier
+attempt; a catalog table takes only messages that it doesn't hold yet. Batch ids are prefixed by the streaming query id, which
 persists in the checkpoint, so a new checkpoint never overwrites old output.
 The batch is persisted once and released at the end, instead of being
 recomputed by each of these actions.
@@ -34,7 +35,8 @@ from flowetl.layout import FLOW, Layout
 from flowetl.operators.parse import lenient_records, rejections, strict_records, width_refusals, with_fields
 from flowetl.operators.privacy import anonymize_table, parse_flag
 from flowetl.sinks.files import write_batch_folders
-from flowetl.sinks.tables import append_batch, claim_table, create_stream_table, write_ledger
+from flowetl.sinks.flow_table import add_absent, append, claim_flow_table, create_flow_table, rejection_table
+from flowetl.sinks.tables import write_ledger
 from flowetl.sources.messages import distinct_messages
 
 SEEN_BLOCK_BITS = 20  # offsets of one block of recorded coordinates
@@ -55,6 +57,7 @@ class IngestJob:
     committed and is read again on restart) instead of rejecting it.
     ``rtt_sentinel`` (for example 4294967295) is read as 0 in the
     round-trip-time columns instead of wrapping to -1 when narrowed.
+    ``width``, where given, must be the number of fields that the layout reads.
     """
 
     topic: str
@@ -76,6 +79,7 @@ class IngestJob:
     rebalance: bool = False
     on_error: str = "reject"
     rtt_sentinel: int | None = None
+    width: int | None = None
     after_write: Callable[[int], None] | None = field(default=None, repr=False)
 
     def check(self, spark: SparkSession) -> None:
@@ -86,17 +90,24 @@ class IngestJob:
             raise ValueError("sink must be 'folders' or 'table'")
         if self.parse not in ("lenient", "strict"):
             raise ValueError("parse must be 'lenient' or 'strict'")
+        if self.width is not None and self.width != self.layout.width:
+            raise ValueError(f"the width setting is {self.width}, but layout {self.layout.name} reads {self.layout.width} fields")
         if self.on_error not in ("reject", "fail"):
             raise ValueError("on_error must be 'reject' or 'fail'")
         if self.sink == "table":
-            claim_table(spark, self.output, self.checkpoint)
-            create_stream_table(spark, self.output, self.layout, parse_flag(self.anonymize), self.checkpoint)
+            claim_flow_table(spark, self.output, self.checkpoint)
+            create_flow_table(spark, self.output, self.layout, parse_flag(self.anonymize), self.checkpoint)
 
     def _handle(self, spark: SparkSession, run_id: Callable[[], str]):
+        first = True  # the first batch after a start may be one that was written before a crash
+
         def handle(batch: DataFrame, batch_id: int) -> None:
+            nonlocal first
             run = run_id()
             label = f"{run}-{batch_id:010d}"
-            msgs = self._new_messages(spark, batch, run, batch_id) if self.deduplicate else batch
+            msgs = batch
+            if self.deduplicate:
+                msgs = distinct_messages(batch) if self.sink == "table" else new_messages(spark, batch, f"{self.ledger_path}_seen", run, batch_id)
             split = with_fields(msgs, keep=["timestamp"]).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 if self.parse == "lenient":
@@ -107,17 +118,19 @@ class IngestJob:
                                              sentinel=self.rtt_sentinel)
                     refused = rejections(split, self.layout, keep=["timestamp"])
                 records = anonymize_table(records, self.anonymize, self.key, self.layout.key_column)
+                write = add_absent if first or self.deduplicate else append
                 if not records.isEmpty():
                     if self.sink == "folders":
                         write_batch_folders(records, self.output, label, self.layout.date_column, self.date_from,
                                             rebalance=self.rebalance)
                     else:
-                        append_batch(spark, records, self.output, label, self.checkpoint, self.layout.date_column,
-                                     rebalance=self.rebalance)
+                        write(records, self.output, self.rebalance)
                     if self.reports_path is not None:
                         self._reports(records, run, label)
-                tagged = refused.withColumn("run", F.lit(run)).withColumn("batch", F.lit(batch_id))
-                write_ledger(tagged, self.quarantine_path)
+                if self.sink == "folders":
+                    write_ledger(refused.withColumn("run", F.lit(run)).withColumn("batch", F.lit(batch_id)), self.quarantine_path)
+                else:
+                    write(refused, rejection_table(self.output))
                 ledger = split.groupBy("topic", "partition").agg(
                     F.min("offset").alias("from_offset"),
                     (F.max("offset") + F.lit(1)).alias("until_offset"),
@@ -131,31 +144,12 @@ class IngestJob:
                 write_ledger(ledger, self.ledger_path)
                 if self.after_write is not None:
                     self.after_write(batch_id)
+                first = False
             finally:
                 split.unpersist()
 
         return handle
 
-    def _new_messages(self, spark: SparkSession, batch: DataFrame, run: str, batch_id: int) -> DataFrame:
-        """Each message of the batch once, without those that an earlier batch of this run held.
-
-        Coordinates are recorded by blocks of offsets, and only the blocks
-        that the batch touches are read again. What this batch recorded in an
-        attempt before is replaced, so a replay gives the same messages.
-        """
-        path = f"{self.ledger_path}_seen"
-        block = F.shiftright("offset", SEEN_BLOCK_BITS).alias("block")
-        own = batch.select("topic", "partition", "offset", block).distinct()
-        write_ledger(own.withColumn("run", F.lit(run)).withColumn("batch", F.lit(batch_id)), path)
-        seen = spark.read.schema("topic string, partition int, offset long, block long, run string, batch long").parquet(path)
-        seen = seen.where((F.col("run") == run))
-        blocks = seen.where(F.col("batch") == batch_id).select("topic", "partition", "block").distinct()
-        earlier = seen.where(F.col("batch") < batch_id).join(blocks, ["topic", "partition", "block"], "left_semi")
-        repeated = earlier.join(seen.where(F.col("batch") == batch_id), ["topic", "partition", "offset"], "left_semi").select(
-            "topic", "partition", "offset")
-        msgs = distinct_messages(batch)
-        return msgs if repeated.isEmpty() else msgs.join(repeated, ["topic", "partition", "offset"], "left_anti").select(batch.columns)
-
     def _reports(self, records: DataFrame, run: str, label: str) -> None:
         """Per-batch counts per load date and a tokenised preview, written beside the ledger."""
         date = self.layout.date_column
@@ -195,6 +189,43 @@ class IngestJob:
         return query
 
 
+def new_messages(spark: SparkSession, batch: DataFrame, path: str, run: str, batch_id: int) -> DataFrame:
+    """Each message of the batch once, without those that an earlier batch of this run held.
+
+    Coordinates are recorded under ``path``, in a folder for each batch, partition and
+    block of offsets, and only the blocks that this batch touches are read
+    again. What this batch recorded in an attempt before is replaced, so a
+    replay gives the same messages.
+    """
+    own = batch.select("topic", "offset", F.col("partition").alias("part"), F.shiftright("offset", SEEN_BLOCK_BITS).alias("block")).distinct()
+    seen = recorded_blocks(spark, path, run, own, batch_id)
+    msgs = distinct_messages(batch)
+    if seen is not None:
+        repeated = seen.select("topic", F.col("part").alias("partition"), "offset").join(own.withColumnRenamed("part", "partition"), [
+            "topic", "partition", "offset"], "left_semi")
+        if not repeated.isEmpty():
+            msgs = msgs.join(repeated, ["topic", "partition", "offset"], "left_anti").select(batch.columns)
+    (own.withColumn("run", F.lit(run)).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run", "part", "block", "batch").parquet(path))
+    return msgs
+
+
+def recorded_blocks(spark: SparkSession, path: str, run: str, coordinates: DataFrame, batch_id: int) -> DataFrame | None:
+    """Coordinates that batches before ``batch_id`` recorded in the blocks of ``coordinates``; None before the first batch.
+
+    A bus hands over consecutive offsets, so a batch touches few blocks of
+    each partition; their range in each partition selects the folders.
+    """
+    if batch_id == 0:
+        return None
+    ranges = coordinates.groupBy("part").agg(F.min("block").alias("low"), F.max("block").alias("high")).collect()
+    touched = F.lit(False)
+    for r in ranges:
+        touched = touched | ((F.col("part") == r.part) & F.col("block").between(r.low, r.high))
+    seen = spark.read.schema("topic string, offset long, run string, part int, block long, batch long").parquet(path)
+    return seen.where((F.col("run") == run) & (F.col("batch") < batch_id) & touched)
+
+
 def run_to_completion(query, timed: bool = False) -> None:
     """Wait for an ``availableNow`` query to finish, or drain a timed one and stop it."""
     if timed:
