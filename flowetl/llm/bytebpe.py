@@ -29,6 +29,22 @@ MEMO_WORDS = 300_000
 _SLOTS = 22  # bits
 
 
+class Slots(NamedTuple):
+    """Where frequent words are looked up; those whose slot another word has are kept in order of their hashes."""
+
+    table: np.ndarray
+    others: np.ndarray
+    numbers: np.ndarray
+
+
+class TokenBytes(NamedTuple):
+    """The bytes of every token, end to end; a length of -1 marks an unknown id, as the last one is."""
+
+    length: np.ndarray
+    start: np.ndarray
+    body: np.ndarray
+
+
 class Frequent(NamedTuple):
     """Hashes of frequent words, most frequent first, and the token ids of each."""
 
@@ -36,18 +52,27 @@ class Frequent(NamedTuple):
     ids: np.ndarray
     bounds: np.ndarray
 
-    def slots(self) -> np.ndarray:
+    def slots(self) -> Slots:
         """Word number by the upper bits of the hash; of words with equal bits the most frequent has the slot."""
         table = np.full(1 << _SLOTS, -1, np.int32)
-        table[(self.hashes[::-1] >> np.uint64(64 - _SLOTS)).astype(np.int64)] = np.arange(len(self.hashes))[::-1]
-        return table
+        at = (self.hashes >> np.uint64(64 - _SLOTS)).astype(np.int64)
+        table[at[::-1]] = np.arange(len(self.hashes))[::-1]
+        others = np.flatnonzero(table[at] != np.arange(len(at)))
+        others = others[np.argsort(self.hashes[others])]
+        return Slots(table, self.hashes[others], others)
 
-    def find(self, slots: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    def find(self, slots: Slots, hashes: np.ndarray) -> np.ndarray:
         """Word numbers, -1 for words that are not in the table."""
-        found = slots[(hashes >> np.uint64(64 - _SLOTS)).astype(np.int64)]
+        found = slots.table[(hashes >> np.uint64(64 - _SLOTS)).astype(np.int64)]
         if not len(self.hashes):
             return found
-        return np.where(self.hashes[found] == hashes, found, -1)
+        found = np.where(self.hashes[found] == hashes, found, -1)
+        if len(slots.others):
+            missing = np.flatnonzero(found < 0)
+            at = np.minimum(np.searchsorted(slots.others, hashes[missing]), len(slots.others) - 1)
+            same = slots.others[at] == hashes[missing]
+            found[missing[same]] = slots.numbers[at[same]]
+        return found
 
 
 def _encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
@@ -85,16 +110,19 @@ def frequent_words(texts: DataFrame, ranks: dict[bytes, int]) -> Frequent:
                     np.cumsum([0, *map(len, ids)], dtype=np.int64))
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text", decode: bool = False) -> DataFrame:
     """One row per document: (key, ids), the token ids of its whole text as array<int>.
 
-    Null and empty texts have no ids. Special tokens are ordinary text.
+    With ``decode``, a column ``decoded`` follows, as :func:`decode_ids` adds
+    it, without a second Python process per task. Null and empty texts have
+    no ids. Special tokens are ordinary text.
     Repeated rows each get a row; other columns are not read.
     """
     context = docs.sparkSession.sparkContext
     rows = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     frequent = context.broadcast(frequent_words(rows.select("text"), ranks))
     shared_ranks = context.broadcast(ranks)
+    spelling = context.broadcast(token_bytes(ranks)) if decode else None
     rows = rows.select("id", F.xxhash64("id", "text").alias("row"), F.hash("id", "text").alias("row2"), "text")
 
     def numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,15 +167,17 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                offsets, ids = _assembled(part.column(1), part.column(2), frequent.value, unit)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(offsets, ids)], ["id", "ids"])
+                lists = pa.ListArray.from_arrays(*_assembled(part.column(1), part.column(2), frequent.value, unit))
+                decoded = {"decoded": _decoded(lists, spelling.value)} if decode else {}
+                yield pa.RecordBatch.from_pydict({"id": part.column(0), "ids": lists, **decoded})
 
     kind = docs.schema[key].dataType.simpleString()
     words = rows.select("row", "row2", "text").mapInArrow(rare, "row long, row2 int, position int, word string")
     placed = words.repartition("word").mapInArrow(encode, "row long, row2 int, placed binary")
     lists = placed.groupBy("row", "row2").agg(F.collect_list("placed").alias("rare"))
     whole = rows.mapInArrow(numbers, f"id {kind}, row long, row2 int, numbers binary").join(lists, ["row", "row2"], "left")
-    return whole.select("id", "numbers", "rare").mapInArrow(assemble, f"id {kind}, ids array<int>").withColumnRenamed("id", key)
+    return whole.select("id", "numbers", "rare").mapInArrow(
+        assemble, f"id {kind}, ids array<int>" + (", decoded binary" if decode else "")).withColumnRenamed("id", key)
 
 
 def _assembled(numbers: pa.Array, rare: pa.Array, frequent: Frequent, unit: str) -> tuple[pa.Array, pa.Array]:
@@ -174,39 +204,43 @@ def _assembled(numbers: pa.Array, rare: pa.Array, frequent: Frequent, unit: str)
     return pa.array(offsets, pa.int32()), pa.array(table[picked], pa.int32())
 
 
+def token_bytes(ranks: dict[bytes, int]) -> TokenBytes:
+    by_id = sorted((rank, token) for token, rank in ranks.items())
+    length = np.full((by_id[-1][0] if by_id else -1) + 2, -1, np.int64)
+    length[[r for r, _ in by_id]] = [len(t) for _, t in by_id]
+    return TokenBytes(length, np.cumsum(np.maximum(length, 0)) - np.maximum(length, 0), np.frombuffer(b"".join(t for _, t in by_id), np.uint8))
+
+
+def _decoded(lists: pa.Array, table: TokenBytes) -> pa.Array:
+    """The bytes of each list of token ids."""
+    unknown = len(table.length) - 1
+    token = np.asarray(lists.flatten().fill_null(-1)).astype(np.int64)
+    token[(token < 0) | (token > unknown)] = unknown
+    bytes_of = np.maximum(table.length[token], 0)
+    done = np.cumsum(bytes_of)
+    picked = np.arange(done[-1] if len(done) else 0) + np.repeat(table.start[token] - (done - bytes_of), bytes_of)
+    text, ends = table.body[picked].tobytes(), np.append(0, done)
+    size = np.asarray(lists.value_lengths().fill_null(0))
+    last = np.cumsum(size)
+    wrong = np.append(0, np.cumsum(table.length[token] < 0))
+    return pa.array([text[ends[b - n]:ends[b]] if known and wrong[b - n] == wrong[b] else None
+                     for b, n, known in zip(last.tolist(), size.tolist(), lists.is_valid().to_pylist(), strict=True)], pa.binary())
+
+
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:
     """``encoded`` plus ``decoded``: the bytes of its token ids, joined with the table of token bytes.
 
     An empty list gives no bytes; a null list, or one with a null or unknown
     id, gives null. An existing column ``decoded`` is replaced.
     """
-    by_id = sorted((rank, token) for token, rank in ranks.items())
-    highest = by_id[-1][0] if by_id else -1
-    length = np.full(highest + 2, -1, np.int64)
-    length[[r for r, _ in by_id]] = [len(t) for _, t in by_id]
-    body = np.frombuffer(b"".join(t for _, t in by_id), np.uint8)
-    start = np.cumsum(np.maximum(length, 0)) - np.maximum(length, 0)
-    shared = encoded.sparkSession.sparkContext.broadcast((length, start, body))
+    shared = encoded.sparkSession.sparkContext.broadcast(token_bytes(ranks))
     columns = [c for c in encoded.columns if c != "decoded"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        length, start, body = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                lists = part.column(columns.index(ids))
-                token = np.asarray(lists.flatten().fill_null(-1)).astype(np.int64)
-                token[(token < 0) | (token > highest)] = highest + 1
-                bytes_of = np.maximum(length[token], 0)
-                done = np.cumsum(bytes_of)
-                picked = np.arange(done[-1] if len(done) else 0) + np.repeat(start[token] - (done - bytes_of), bytes_of)
-                text, ends = body[picked].tobytes(), np.append(0, done)
-                size = np.asarray(lists.value_lengths().fill_null(0))
-                last = np.cumsum(size)
-                unknown = np.append(0, np.cumsum(length[token] < 0))
-                out = [text[ends[b - n]:ends[b]] if known and unknown[b - n] == unknown[b] else None
-                       for b, n, known in zip(last.tolist(), size.tolist(), lists.is_valid().to_pylist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(out, pa.binary())], [*columns, "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, _decoded(part.column(columns.index(ids)), shared.value)], [*columns, "decoded"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.select(*columns).schema)
     return encoded.select(*columns).mapInArrow(decode, f"{schema}, decoded binary")

@@ -81,8 +81,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text decoded from them, as counts and SHA-256 digests."""
-    ranks = token_ranks(ranks_path())
-    return token_digests(bytebpe.decode_ids(bytebpe.encode_texts(table(spark, folder, "documents"), ranks), ranks))
+    return token_digests(bytebpe.encode_texts(table(spark, folder, "documents"), token_ranks(ranks_path()), decode=True))
 
 
 def token_digests(decoded: DataFrame, *more: str) -> DataFrame:

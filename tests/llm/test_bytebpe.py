@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -33,8 +34,16 @@ def check(docs, ranks):
     expected = Counter()
     for row in docs.select("doc_id", "text").collect():
         expected[row.doc_id, tuple(encoding.encode_ordinary(row.text or "")), (row.text or "").encode()] += 1
-    decoded = bytebpe.decode_ids(bytebpe.encode_texts(docs, ranks), ranks)
-    assert Counter((r.doc_id, tuple(r.ids), bytes(r.decoded)) for r in decoded.collect()) == expected
+    apart = bytebpe.decode_ids(bytebpe.encode_texts(docs, ranks), ranks)
+    for decoded in (apart, bytebpe.encode_texts(docs, ranks, decode=True)):
+        assert Counter((r.doc_id, tuple(r.ids), bytes(r.decoded)) for r in decoded.collect()) == expected
+
+
+def test_frequent_words_that_share_a_slot_are_found():
+    hashes = np.array([5 << 42, (5 << 42) + 1, 7, (5 << 42) + 9], np.uint64)
+    frequent = bytebpe.Frequent(hashes, np.zeros(0, np.int32), np.zeros(5, np.int64))
+    asked = np.append(hashes, np.array([(5 << 42) + 2, 8, 1 << 63], np.uint64))
+    assert frequent.find(frequent.slots(), asked).tolist() == [0, 1, 2, 3, -1, -1, -1]
 
 
 def test_round_trip(spark, small, odd, odd_documents, no_documents, monkeypatch):
