@@ -3,8 +3,8 @@
 A line's quote level is the number of ``>`` before its text. Runs of lines
 of one level are passages. Quoted passages, their paragraphs and their lines
 are normalised, hashed and joined to the messages that first said them; the
-outermost quote names the message that is being answered. The result lists each conversation in reply order,
-without the quotes.
+outermost quote that is known names the message that is being answered. The
+result links each message, without its quotes, to its thread.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flowetl.llm.staging import staged
 
 QUOTE = r"^(\s*>)+ ?"
-ATTRIBUTION = r"(?m)^[^>\n]{0,200}(wrote|writes|schrieb|écrit|escribió)[^\S\n]*:[^\S\n]*\n(?=\s*>)"
+ATTRIBUTION = r"(?m)^[^>\n]*(wrote|writes|schrieb|écrit|escribió)[^\S\n]*:[^\S\n]*\n(?=\s*>)"
 
 
 def passages(text: Column) -> Column:
@@ -68,11 +68,12 @@ def link_quotes(messages: DataFrame, scope: str = "conv_id", turn: str = "turn",
     """One row per message: (scope, turn, role, text, answers, root, depth).
 
     ``text`` is what the message itself says, without quotes. ``answers`` is
-    the turn of the message whose passage it quotes at level 1, null for a
-    message that quotes nothing known; ``root`` is the turn that its chain
-    of answers leads back to and ``depth`` the number of steps there. Sorted
-    by scope, root, depth and turn, the rows read as reply-ordered
-    conversations.
+    the turn of the message that it quotes, null for a message that quotes
+    nothing known: the one at level 1, or, where that is missing, at the next
+    level that is known. ``root`` is the turn that its chain of answers leads
+    back to and ``depth`` the number of steps there. Sorted by scope, root,
+    depth and turn, the rows read as conversations in which every message
+    comes after the one it answers.
 
     A quote may leave out paragraphs or lines of what it quotes, or be broken up
     by answers; a passage counts when at least half of it is found. Lines
@@ -89,25 +90,24 @@ def link_quotes(messages: DataFrame, scope: str = "conv_id", turn: str = "turn",
                            F.col(role).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("said")).distinct()
     parsed = staged(rows.withColumn("id", F.xxhash64("scope", "turn", "role", "said"))
                     .withColumn("passages", passages(F.col("said"))).drop("said"), "quotes")
-    near = parsed.where("scope is not null and turn is not null").select("scope", "turn", "id", F.posexplode(
-        F.filter("passages", lambda p: p.level <= 1)).alias("passage", "p"))
-    single = near.select("scope", "turn", "id", "passage", F.col("p.level").alias("level"), _chars(F.col("p.text")).alias("all"),
-                         F.explode(pieces(F.col("p.text"))).alias("piece")).select("*", "piece.*").drop("piece")
-    first = single.where("level = 0").groupBy("scope", "hash").agg(F.min("turn").alias("answers"))
-    found = single.where("level = 1").join(first, ["scope", "hash"]).where("answers < turn")
+    near = parsed.where("scope is not null and turn is not null").select("scope", "turn", "id", F.posexplode("passages").alias("passage", "p"))
+    single = staged(near.select("scope", "turn", "id", "passage", F.col("p.level").alias("level"), _chars(F.col("p.text")).alias("all"),
+                                F.explode(pieces(F.col("p.text"))).alias("piece")).select("*", "piece.*").drop("piece"), "quote_pieces")
+    first = single.where("level = 0").groupBy("scope", "hash").agg(F.min(F.struct("turn", "id")).alias("said"))
+    found = single.where("level > 0").join(first, ["scope", "hash"]).where("said.turn < turn")
     # Larger pieces were never said before their lines were, so the latest speaker is that of the largest piece found.
     share = F.greatest(*[F.sum(F.when(F.col("size") == size, F.col("chars")).otherwise(0)) for size in range(3)])
-    links = (found.groupBy("scope", "turn", "id", "passage", "all").agg(share.alias("found"), F.max("answers").alias("answers"))
-             .where(F.col("found") * 2 >= F.col("all")).groupBy("scope", "turn").agg(F.max("answers").alias("answers")))
-    tree = _roots(links)
+    links = (found.groupBy("id", "passage", "level", "all").agg(share.alias("found"), F.max("said").alias("said"))
+             .where(F.col("found") * 2 >= F.col("all")).groupBy("id").agg(F.max(F.struct(-F.col("level"), F.col("said"))).alias("best")))
+    tree = _roots(links.select("id", F.col("best.said.turn").alias("answers"), F.col("best.said.id").alias("root_id")))
     own = F.array_join(F.transform(F.filter("passages", lambda p: p.level == 0), lambda p: p.text), "\n")
-    return parsed.select("scope", "turn", "role", own.alias("text")).join(tree, ["scope", "turn"], "left").select(
+    return parsed.select("scope", "turn", "role", "id", own.alias("text")).join(tree, "id", "left").select(
         F.col("scope").alias(scope), F.col("turn").alias(turn), F.col("role").alias(role), "text", "answers",
         F.coalesce("root", "turn").alias("root"), F.coalesce("depth", F.lit(0).cast("long")).alias("depth"))
 
 
 def _roots(links: DataFrame) -> DataFrame:
-    """(scope, turn, answers, root, depth) by pointer doubling: each pass doubles the steps looked back.
+    """(id, answers, root, depth) by pointer doubling: each pass doubles the steps looked back.
 
     Messages that have reached their root are set aside; later passes look
     them up but don't work on them again.
@@ -116,10 +116,10 @@ def _roots(links: DataFrame) -> DataFrame:
     settled = moving.limit(0)
     while not moving.isEmpty():
         above = settled.union(moving).select(
-            "scope", F.col("turn").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
-        longer = staged(moving.join(above, ["scope", "root"], "left").select(
-            "scope", "turn", "answers", F.coalesce("higher", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")), "quote_chain")
+            F.col("id").alias("root_id"), F.col("root_id").alias("higher_id"), F.col("root").alias("higher"), F.col("depth").alias("more"))
+        longer = staged(moving.join(above, "root_id", "left").select(
+            "id", "answers", F.coalesce("higher_id", "root_id").alias("root_id"), F.coalesce("higher", "root").alias("root"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher_id").isNotNull().alias("moved")), "quote_chain")
         settled = settled.union(longer.where("not moved").drop("moved"))
         moving = longer.where("moved").drop("moved")
-    return settled
+    return settled.drop("root_id")

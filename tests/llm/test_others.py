@@ -44,7 +44,22 @@ def test_threads(spark):
     assert threads == {
         (1, 0, "First question\nover two lines"): (None, 0, 0), (1, 1, "An answer"): (0, 0, 1), (1, 2, "Thanks"): (1, 0, 2),
         (1, 3, "New topic"): (None, 3, 0), (1, 4, "Yes\nToo"): (3, 3, 1), (2, 0, ""): (None, 0, 0), (2, 1, "other thread"): (None, 1, 0),
-        (None, 1, "lost"): (None, 1, 0), (1, None, "lost"): (None, None, 0), (1, 2, ""): (1, 0, 2)}
+        (None, 1, "lost"): (None, 1, 0), (1, None, "lost"): (None, None, 0), (1, 2, ""): (None, 2, 0)}
+
+
+def test_threads_with_branches_and_shared_turns(spark):
+    """Mail made up for the test: two messages at turn 1, a branch below each, and one whose direct parent is missing."""
+    long = "word " * 30_000
+    mail = [
+        (1, 0, "Where do we meet?"), (1, 1, "> Where do we meet?\nAt the station"), (1, 1, "I quote nobody"),
+        (1, 2, "> I quote nobody\nSo it seems"), (1, 3, "> At the station\n>> Where do we meet?\nWhich one?"),
+        (1, 4, "> never seen\n>> Which one?\nThe old one"), (1, 5, "> Where do we meet?\n" + long), (1, 6, f"> {long}\nToo long"),
+    ]
+    rows = spark.createDataFrame([(c, t, "a", x, 1, None) for c, t, x in mail], "conv_id long, turn long, role string, text string, id int, root string")
+    found = {r.text[:14]: (r.answers, r.root, r.depth) for r in link_quotes(rows).collect()}
+    assert found == {"Where do we me": (None, 0, 0), "At the station": (0, 0, 1), "I quote nobody": (None, 1, 0), "So it seems": (1, 1, 1),
+                     "Which one?": (1, 0, 2), "The old one": (3, 0, 3), long[:14]: (0, 0, 1), "Too long": (5, 0, 2)}
+    assert link_quotes(rows.where("false")).count() == 0
 
 
 @pytest.mark.parametrize("folder", ["odd"])
