@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from flowetl.llm.staging import staged
-from flowetl.llm.wordbytes import text_pieces
-from flowetl.llm.wordids import WordEncoder, gather
+from flowetl.llm.wordbytes import gather, text_pieces
+from flowetl.llm.wordids import WordEncoder
 
 STRETCH = 1 << 10  # bytes that one place in the state vector covers
 FREQUENT_PAIRS = 1 << 20  # in the table that every task gets

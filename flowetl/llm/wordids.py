@@ -17,7 +17,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from flowetl.llm.pretokens import pretokens_of
-from flowetl.llm.wordbytes import word_hashes
+from flowetl.llm.wordbytes import gather, word_hashes
 
 REMEMBERED = 1 << 20  # words; beyond that the memory starts afresh
 
@@ -31,12 +31,6 @@ class TokenRun(NamedTuple):
     bounds: np.ndarray
 
 
-def gather(start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The indices of runs that begin at ``start`` and have ``size`` items, one run after the other."""
-    done = np.cumsum(size)
-    return np.arange(done[-1] if len(done) else 0) + np.repeat(start - (done - size), size)
-
-
 class WordEncoder:
     """A tokenizer (its file's JSON text) with a memory of the words met so far; special tokens are ordinary text."""
 
