@@ -21,6 +21,8 @@ UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer
 WINDOW = 8  # words
 STRETCH = 1_000  # words among which repeated ones are counted
 SAMPLE_ROWS = 400  # documents that rule costs are measured on
+SAMPLE_CHARS = 10_000  # of each of them
+SAMPLE_REPEATS = 5  # times that each of them is judged
 
 
 def document_rules(text: Column) -> dict[str, Column]:
@@ -49,14 +51,28 @@ def _distinct_words(text: Column) -> Column:
         lambda n, at: n + F.size(F.array_distinct(F.slice(words, at, F.lit(STRETCH))))))[0]
 
 
-def order_rules(docs: DataFrame, rules: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names, most rejections per second of work first, as measured on at most ``sample_rows`` rows."""
-    sample = staged(docs.limit(sample_rows), "quality_sample")
+def order_rules(docs: DataFrame, rules: dict[str, Column], text: str = "text") -> list[str]:
+    """Rule names, most rejections per second of work first.
+
+    Measured on ``SAMPLE_ROWS`` rows, of whose texts the first ``SAMPLE_CHARS`` characters count, so the sample
+    is small whatever the table holds. Spark takes the rows from as few partitions as hold enough.
+    """
+    rows = docs.select(F.substring(text, 1, SAMPLE_CHARS).alias(text)).limit(SAMPLE_ROWS).collect()
+    sample = docs.sparkSession.createDataFrame(rows, f"`{text}` string")
+
+    def seconds_and_rejected(rejects: Column) -> tuple[float, int]:
+        # The second run finds its code compiled. Each row is judged several times, to outweigh the cost of a job.
+        job = sample.select(text, F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_REPEATS)))).agg(F.count_if(rejects))
+        job.first()
+        began = time.perf_counter()
+        rejected = job.first()[0]
+        return time.perf_counter() - began, rejected
+
+    idle, _ = seconds_and_rejected(F.col(text).isNull())
     worth = {}
     for name, rejects in rules.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rejects)).first()[0]
-        worth[name] = (rejected + 0.5) / (time.perf_counter() - began)
+        seconds, rejected = seconds_and_rejected(rejects)
+        worth[name] = (rejected + 0.5) / max(seconds - idle, 0.001)
     return sorted(rules, key=worth.get, reverse=True)
 
 
@@ -117,14 +133,18 @@ def _covered_words(runs: Column) -> Column:
     return reach.n
 
 
-def _judged(rows: DataFrame) -> DataFrame:
-    """Counts, base_failed and kept for ``rows``, whose texts are in ``text``."""
-    rules = document_rules(F.col("text"))
-    measured = text_measures(rows.withColumn("_passes", passes(rules, order_rules(rows, rules))))
+def _verdicts(measured: DataFrame) -> DataFrame:
+    """Adds base_failed and kept to the counts of ``text_measures`` and the rules' verdict, ``_passes``."""
     failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("_passes")).drop("_passes")
 
 
+def _with_rules(rows: DataFrame) -> DataFrame:
+    """``rows`` with the verdict of the rules on their ``text``, as ``_passes``."""
+    rules = document_rules(F.col("text"))
+    return rows.withColumn("_passes", passes(rules, order_rules(rows, rules)))
+
+
 def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: key, the counts of ``text_measures``, base_failed, kept.
 
@@ -133,15 +153,17 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     Null and empty texts fail. Repeated rows each get a row; other columns
     are not read. An empty table gives an empty result.
     """
-    judged = _judged(docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("text")))
-    return judged.withColumnRenamed("_key", key)
+    rows = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    return _verdicts(text_measures(_with_rules(rows))).withColumnRenamed("_key", key)
 
 
 def good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns.
 
+    Repeated words cost more than all rules together, so they are looked for last, in texts that no rule rejects.
     Rows are written with their verdict first: a filter on the verdict itself
     would be pushed below it and evaluate every rule again.
     """
     rows = docs.select(F.struct("*").alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return staged(_judged(rows).select("_row", "kept"), "quality").where("kept").select("_row.*")
+    passed = _with_rules(rows).withColumn("text", F.when(F.col("_passes"), F.col("text")))
+    return staged(_verdicts(text_measures(passed)).select("_row", "kept"), "quality").where("kept").select("_row.*")

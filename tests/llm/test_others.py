@@ -70,3 +70,13 @@ def test_pipeline(spark, request, folder):
         kept = stage(spark, docs, sf_dir)
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
         assert stage(spark, docs.where("false"), sf_dir).count() == 0
+
+
+def test_whole_pipeline(spark, small):
+    """Every document that comes out is one that went in, encoded whole; no group of copies leaves two."""
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    found = corpus_pipeline.run(spark, small).join(docs, "doc_id")
+    rows = found.select("doc_id", "n_tokens", "decoded_sha256", F.sha2(F.encode("text", "UTF-8"), 256).alias("sha256")).collect()
+    assert 0 < len(rows) < docs.count()
+    assert all(r.decoded_sha256 == r.sha256 and r.n_tokens > 0 for r in rows)
+    assert len({r.sha256 for r in rows}) == len(rows) == len({r.doc_id for r in rows})

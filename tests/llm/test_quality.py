@@ -2,7 +2,9 @@
 
 import random
 
-from flowetl.llm.quality import judge_quality
+from pyspark.sql import functions as F
+
+from flowetl.llm.quality import good_documents, judge_quality, order_rules, passes
 
 
 def kept(spark, texts):
@@ -28,3 +30,24 @@ def test_long_words(spark):
     indented = "\n".join(" " * 40 + f"word{i}" for i in range(30))
     codes = " ".join("".join(random.choices("abcdefghij", k=40)) for _ in range(30))
     assert kept(spark, [chinese, thai, indented, codes]) == [True, True, True, False]
+
+
+def test_rules_run_by_rejections_for_their_cost(spark):
+    """Rules made up for the test: a dear and a cheap one that reject the same rows, and a cheap one that rejects few."""
+    rows = spark.range(5_000).select("id", F.repeat(F.format_string("word%d ", "id"), 200).alias("text"))
+    half = F.length("text") % 2 == 0
+    dear = F.regexp_count("text", F.lit("(w|o|r)+[a-z]*[0-9]*")) + F.regexp_count("text", F.lit("[a-z]+[0-9]+ ")) > 0
+    rules = {"dear": dear & (F.length("text") > 0), "cheap": F.length("text") > 0, "idle": F.length("text") < 0}
+    order = order_rules(rows, rules)
+    assert order[0] == "cheap"
+    for some in (order, order[::-1]):
+        assert rows.where(passes({**rules, "cheap": half, "dear": dear & half}, some)).count() == rows.where(~half).count()
+
+
+def test_good_documents_are_those_judged_so(spark, small, odd_documents, no_documents):
+    for docs in (odd_documents, spark.read.parquet(f"{small}/documents.parquet")):
+        good = good_documents(docs)
+        assert good.columns == docs.columns
+        assert sorted(good.select(F.hash("doc_id", "text")).collect()) == sorted(
+            docs.join(judge_quality(docs).where("kept").select("doc_id").distinct(), "doc_id").select(F.hash("doc_id", "text")).collect())
+    assert good_documents(no_documents).count() == 0
