@@ -12,8 +12,8 @@ from flowetl.sources.messages import read_messages, read_table
 
 MAIN_TOPIC = "mobile-flows"
 
-# Key of the bundled example reports when no key is configured in
-# spark.flowetl.anonymize.secret. It is public; never use it for real data.
+# Key of the bundled example reports in local mode when no key is configured in
+# spark.flowetl.anonymize.secret. It is public, so jobs on a cluster refuse it.
 EXAMPLE_KEY = "fixture-key-0001"
 
 log = logging.getLogger(__name__)
@@ -35,10 +35,12 @@ def layout(spark: SparkSession, tables_dir: str, name: str = "flow") -> Layout:
 
 
 def key(spark: SparkSession, given: str | None = None) -> str:
-    """The anonymisation key: given, configured, or the public example key."""
+    """The anonymisation key: given, configured or, in local mode alone, the public example key."""
     if given is None:
         given = spark.conf.get(KEY_CONF, None)
     if given is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"no anonymisation key: set {KEY_CONF}")
         log.warning("no key in %s; using the public example key", KEY_CONF)
         given = EXAMPLE_KEY
     return given

@@ -18,13 +18,15 @@ log = logging.getLogger(__name__)
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Without one, jobs fall back to a folder inside the catalog's warehouse,
-    which tables already require to be shared storage.
+    Without one, jobs in local mode use a folder inside the catalog's
+    warehouse. On a cluster that may be a local folder, so they stop.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_flowetl_work"
         log.warning("spark.checkpoint.dir is not set; using %s", base)
     return base.rstrip("/")

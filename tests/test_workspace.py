@@ -1,5 +1,8 @@
-"""Where jobs put their output when the checkpoint folder is or is not set."""
+"""Where jobs put their output, and which key they use, when the setting for it is there or missing."""
 
+import pytest
+
+from flowetl.plans.common import EXAMPLE_KEY, key
 from flowetl.workspace import new_run_dir, shared_dir
 
 
@@ -12,8 +15,9 @@ class Conf:
 
 
 class Context:
-    def __init__(self, checkpoint):
+    def __init__(self, checkpoint, master):
         self.checkpoint = checkpoint
+        self.master = master
 
     def getCheckpointDir(self):
         return self.checkpoint
@@ -22,9 +26,9 @@ class Context:
 class Session:
     """Stands in for a SparkSession: only the settings these helpers read."""
 
-    def __init__(self, conf, checkpoint=None):
+    def __init__(self, conf, checkpoint=None, master="local[2]"):
         self.conf = Conf(conf)
-        self.sparkContext = Context(checkpoint)
+        self.sparkContext = Context(checkpoint, master)
 
 
 def test_uses_the_checkpoint_setting():
@@ -37,3 +41,13 @@ def test_uses_the_checkpoint_setting():
 def test_falls_back_to_context_then_warehouse():
     assert shared_dir(Session({"spark.sql.warehouse.dir": "s3://b/wh"}, checkpoint="s3://b/cp")) == "s3://b/cp"
     assert shared_dir(Session({"spark.sql.warehouse.dir": "s3://b/wh/"})) == "s3://b/wh/_flowetl_work"
+
+
+def test_clusters_need_both_settings():
+    cluster = Session({"spark.sql.warehouse.dir": "file:/wh"}, master="yarn")
+    with pytest.raises(ValueError, match="checkpoint"):
+        shared_dir(cluster)
+    with pytest.raises(ValueError, match="key"):
+        key(cluster)
+    assert key(cluster, "given") == "given"
+    assert key(Session({})) == EXAMPLE_KEY
