@@ -172,7 +172,7 @@ def _ingest(spark: SparkSession, tables_dir: str, purpose: str, *, sink: str, pa
     job = IngestJob(
         topic=common.MAIN_TOPIC, checkpoint=f"{run}/checkpoint", output=output,
         quarantine_path=f"{run}/quarantine", ledger_path=f"{run}/ledger", group=group,
-        sink=sink, parse=parse, anonymize=flag, key=key if key is not None else common.key(spark),
+        sink=sink, parse=parse, anonymize=flag, key=common.preview_key(spark, key),
         layout=lay, reports_path=f"{run}/reports", rebalance=True,
     )
     stream = messages if messages is not None else stream_messages(spark, common.MAIN_TOPIC, path=dump_glob(tables_dir),
@@ -181,15 +181,15 @@ def _ingest(spark: SparkSession, tables_dir: str, purpose: str, *, sink: str, pa
     return job, run
 
 
-def ingest_lenient_to_path(spark: SparkSession, tables_dir: str) -> str:
+def ingest_lenient_to_path(spark: SparkSession, tables_dir: str, key: str | None = None) -> str:
     """Run the lenient clear ingest stream to completion; return the folder it wrote."""
-    job, _ = _ingest(spark, tables_dir, "ingest_lenient_to_files", sink="folders", parse="lenient", flag="n")
+    job, _ = _ingest(spark, tables_dir, "ingest_lenient_to_files", sink="folders", parse="lenient", flag="n", key=key)
     return job.output
 
 
-def ingest_lenient_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_lenient_to_files(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
     """The lenient ingest stream: 45-field records, clear, into folders per load date and batch."""
-    path = ingest_lenient_to_path(spark, tables_dir)
+    path = ingest_lenient_to_path(spark, tables_dir, key)
     return read_batch_folders(spark, path, common.layout(spark, tables_dir))
 
 
@@ -220,11 +220,11 @@ def resume_stream(spark: SparkSession, tables_dir: str, group: str, topic: str =
     return O.resume_from_offsets(stream, positions)
 
 
-def ingest_resumable_to_table(spark: SparkSession, tables_dir: str, group: str = "flow-etl") -> DataFrame:
+def ingest_resumable_to_table(spark: SparkSession, tables_dir: str, group: str = "flow-etl", key: str | None = None) -> DataFrame:
     """The strict ingest stream from stored positions into table ``flow_records``."""
     stream = resume_stream(spark, tables_dir, group)
     job, _ = _ingest(spark, tables_dir, "ingest_resumable", sink="table", parse="strict", flag="n",
-                     messages=stream, group=group)
+                     messages=stream, group=group, key=key)
     return read_flow_table(spark, job.output).select(*job.layout.names)
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from flowetl.plans.common import EXAMPLE_KEY, key
+from flowetl.plans.common import EXAMPLE_KEY, key, preview_key
 from flowetl.workspace import new_run_dir, shared_dir
 
 
@@ -51,3 +51,10 @@ def test_clusters_need_both_settings():
         key(cluster)
     assert key(cluster, "given") == "given"
     assert key(Session({})) == EXAMPLE_KEY
+
+
+def test_clear_ingest_needs_no_key():
+    cluster = Session({}, master="yarn")
+    assert preview_key(cluster) is None
+    assert preview_key(cluster, "given") == "given"
+    assert preview_key(Session({})) == EXAMPLE_KEY
