@@ -17,16 +17,24 @@ from pyspark.sql import functions as F
 from flowetl.sinks.tables import session_settings, table_exists
 
 READY = "flowetl.ready"
-WHOLE_FILES = {  # copies each file in one task, so that no file is split into several
-    "spark.sql.files.maxPartitionBytes": str(1 << 40), "spark.sql.files.minPartitionNum": "1",
-    "spark.sql.files.openCostInBytes": str(1 << 27), "spark.sql.sources.partitionOverwriteMode": "dynamic",
-}
+TASK_BYTES = 16 << 20  # of small files that one task copies together
+OPEN_WRITERS = 16  # load dates that a copying task writes side by side before it sorts its rows
 
 
 def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
     return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
 
 
+def whole_files(spark: SparkSession, table: str) -> dict[str, str]:
+    """Settings under which a scan of ``table`` splits no file and no task takes more than the largest file's size or ``TASK_BYTES``."""
+    largest = spark.table(table).agg(F.max("_metadata.file_size")).first()[0] or 0
+    return {
+        "spark.sql.files.maxPartitionBytes": str(max(largest, TASK_BYTES)), "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.files.openCostInBytes": str(1 << 20), "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_WRITERS),
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    }
+
+
 def of_dates(date_column: str, dates: list[str | None]) -> Column:
     """A filter on some load dates, null being the empty one, that lets the scan skip all other folders."""
     named = [d for d in dates if d is not None]
@@ -60,7 +68,7 @@ def finish_rewrite(spark: SparkSession, table: str, date_column: str = "load_dat
     emptied = table_properties(spark, waiting).get(READY)
     if emptied is not None:
         spark.catalog.refreshTable(waiting)
-        with session_settings(spark, WHOLE_FILES):
+        with session_settings(spark, whole_files(spark, waiting)):
             spark.table(waiting).write.insertInto(table, overwrite=True)
         for date in json.loads(emptied):
             value = "null" if date is None else "'" + date.replace("\\", "\\\\").replace("'", "\\'") + "'"

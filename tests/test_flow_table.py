@@ -12,7 +12,7 @@ from flowetl.layout import FLOW
 from flowetl.operators import maintenance
 from flowetl.sinks import rewrite
 from flowetl.sinks.flow_table import add_missing_messages, create_flow_table, read_flow_table, rejection_table
-from flowetl.sinks.tables import table_exists
+from flowetl.sinks.tables import session_settings, table_exists
 from flowetl.sources.messages import ENVELOPE
 from flowetl.streaming.ingest import recorded_blocks
 from tests.test_streaming import ingest, job, message, payload, write_input
@@ -151,3 +151,13 @@ def test_a_late_batch_opens_only_its_own_blocks(spark, run):
     opened = {r[0] for r in found.select(F.input_file_name()).collect()}
     assert len(opened) == 1 and "/block=1/" in opened.pop() and found.count() == 3
     assert recorded_blocks(spark, seen, name, late, 0) is None
+
+
+def test_rewrites_are_copied_by_many_tasks_that_split_no_file(spark, table, monkeypatch):
+    create_flow_table(spark, table)
+    add_missing_messages(spark.createDataFrame([message(0, o, flow(f"2026-02-0{o % 8 + 1}")) for o in range(40)], ENVELOPE), table)
+    monkeypatch.setattr(rewrite, "TASK_BYTES", 1)
+    files = len(spark.table(table).inputFiles())
+    with session_settings(spark, rewrite.whole_files(spark, table)):
+        rows = spark.table(table).select(F.spark_partition_id().alias("task"), F.col("_metadata.file_path").alias("file")).distinct().collect()
+    assert files == len(rows) == 8 and len({r.task for r in rows}) > 3
