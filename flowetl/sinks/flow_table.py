@@ -11,10 +11,12 @@ One writer at a time: stop the ingest before a backfill or a rewrite.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowetl.layout import FLOW, Layout
+from flowetl.operators.joins import BROADCAST_ROWS
 from flowetl.operators.parse import parse_lenient, quarantine, realigned, rejections, strict_records, with_fields
 from flowetl.operators.privacy import anonymize_table
 from flowetl.sinks.rewrite import finish_rewrite, rewrite_dates, table_properties
@@ -134,10 +136,39 @@ def append(records: DataFrame, table: str, rebalance: bool = False) -> None:
 
 
 def add_absent(records: DataFrame, table: str, rebalance: bool = False) -> None:
-    """Append the records whose messages the table doesn't hold; ``records`` have coordinates and hold each message once."""
+    """Append the records whose messages the table doesn't hold; ``records`` have coordinates and hold each message once.
+
+    With ``rebalance``, for large batches, they are kept for the duration, so
+    that parsing happens once. A small batch is compared and written in one job.
+    """
+    if not rebalance:
+        copies = stored_copies(records, table)
+        if copies is not None:
+            append(records.join(copies, COORDINATES, "left_anti"), table)
+        return
+    kept = records.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        add_unstored(kept, table)
+    finally:
+        kept.unpersist()
+
+
+def add_unstored(records: DataFrame, table: str) -> None:
+    """As :func:`add_absent` with ``rebalance``, for records that are cheap to read several times.
+
+    Coordinates alone tell whether anything is stored or missing, so whole
+    records are shuffled for the comparison only if the table holds very many
+    of their neighbours and lacks some of them.
+    """
     copies = stored_copies(records, table)
-    if copies is not None:
-        append(records.join(copies, COORDINATES, "left_anti"), table, rebalance)
+    if copies is None:
+        return
+    stored = copies.count()
+    if stored:
+        if records.select(*COORDINATES).join(copies, COORDINATES, "left_anti").isEmpty():
+            return
+        records = records.join(F.broadcast(copies) if stored <= BROADCAST_ROWS else copies, COORDINATES, "left_anti")
+    append(records, table, rebalance=True)
 
 
 def add_missing_messages(messages: DataFrame, table: str, layout: Layout = FLOW, parse: str = "strict", flag: str = "n",
@@ -152,22 +183,30 @@ def add_missing_messages(messages: DataFrame, table: str, layout: Layout = FLOW,
     spark = messages.sparkSession
     _finish_rewrites(spark, table)
     wanted = messages.select(*COORDINATES).distinct()
-    missing = wanted
-    for held in (table, rejection_table(table)):
-        copies = stored_copies(wanted, held)
-        if copies is not None:
+    held = [copies for each in (table, rejection_table(table)) if (copies := stored_copies(wanted, each)) is not None and not copies.isEmpty()]
+    new = messages.select(*COORDINATES, "value")
+    missing = None
+    if held:
+        missing = wanted
+        for copies in held:
             missing = missing.join(copies, COORDINATES, "left_anti")
-    path = new_run_dir(spark, "missing_messages")
-    missing.write.parquet(path)
-    new = messages.join(spark.read.schema(wanted.schema).parquet(path), COORDINATES, "left_semi").select(*COORDINATES, "value")
-    new = distinct_messages(new)
+        path = new_run_dir(spark, "missing_messages")
+        missing.write.parquet(path)
+        missing = spark.read.schema(wanted.schema).parquet(path)
+        if missing.isEmpty():
+            return
+        new = new.join(missing, COORDINATES, "left_semi")
+    # Refused messages are picked out before copies are dropped, so only their narrow rows are shuffled.
     if parse == "strict":
-        split = with_fields(new)
-        records, refused = strict_records(split, layout), rejections(split, layout)
+        records = strict_records(with_fields(distinct_messages(new)), layout)
+        refused = rejections(with_fields(messages.select(*COORDINATES, "value")), layout)
     else:
-        records, refused = parse_lenient(new, layout), quarantine(new, layout.width)
+        records = parse_lenient(distinct_messages(new), layout)
+        refused = quarantine(messages.select(*COORDINATES, "value"), layout.width)
+    if missing is not None:
+        refused = refused.join(missing, COORDINATES, "left_semi")
     append(anonymize_table(records, flag, key, layout.key_column), table, rebalance=True)
-    append(refused, rejection_table(table))
+    append(distinct_messages(refused), rejection_table(table))
 
 
 def recover_shifted_messages(messages: DataFrame, table: str, layout: Layout = FLOW, text_field: int = 22) -> DataFrame:
@@ -206,4 +245,4 @@ def load_original_folders(spark: SparkSession, root: str, table: str, date_field
     files = spark.read.schema(fields).option("recursiveFileLookup", "true").parquet(root)
     below = F.element_at(F.split(F.col("_metadata.file_path"), F.lit(f"/{root.rstrip('/').rsplit('/', 1)[1]}/"), 2), -1)
     rows = files.select("*", below.alias("topic"), F.lit(0).alias("partition"), F.col("_metadata.row_index").alias("offset"))
-    add_absent(rows.withColumnRenamed(date_field, date_column), table, rebalance=True)
+    add_unstored(rows.withColumnRenamed(date_field, date_column), table)

@@ -11,7 +11,7 @@ from flowetl.functions.crypto import encrypt_column
 from flowetl.layout import FLOW
 from flowetl.operators import maintenance
 from flowetl.sinks import rewrite
-from flowetl.sinks.flow_table import add_missing_messages, create_flow_table, read_flow_table, rejection_table
+from flowetl.sinks.flow_table import add_absent, add_missing_messages, create_flow_table, read_flow_table, rejection_table
 from flowetl.sinks.tables import session_settings, table_exists
 from flowetl.sources.messages import ENVELOPE
 from flowetl.streaming.ingest import recorded_blocks
@@ -161,3 +161,19 @@ def test_rewrites_are_copied_by_many_tasks_that_split_no_file(spark, table, monk
     with session_settings(spark, rewrite.whole_files(spark, table)):
         rows = spark.table(table).select(F.spark_partition_id().alias("task"), F.col("_metadata.file_path").alias("file")).distinct().collect()
     assert files == len(rows) == 8 and len({r.task for r in rows}) > 3
+
+
+def test_appended_records_are_computed_once(spark, table):
+    create_flow_table(spark, table)
+    add_missing_messages(spark.createDataFrame([message(0, o, flow("2026-02-03")) for o in range(6)], ENVELOPE), table)
+    stored, seen = read_flow_table(spark, table), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    later = spark.createDataFrame(stored.withColumn("offset", F.col("offset") + 3).collect(), stored.schema)
+    add_absent(later.mapInArrow(count, later.schema), table, rebalance=True)
+    assert seen.value == 6
+    assert offsets(spark, table) == [(0, o) for o in range(9)]
