@@ -18,7 +18,7 @@ from flowetl.sinks.tables import session_settings, table_exists
 
 READY = "flowetl.ready"
 TASK_BYTES = 16 << 20  # of small files that one task copies together
-OPEN_WRITERS = 16  # load dates that a copying task writes side by side before it sorts its rows
+OPEN_WRITERS = 16  # load dates that a task writes side by side before it sorts its rows
 
 
 def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
@@ -53,7 +53,9 @@ def rewrite_dates(table: str, dates: list[str | None], rows: DataFrame, date_col
     finish_rewrite(spark, table, date_column)
     waiting = f"{table}_rewrite"
     spark.sql(f"CREATE TABLE {waiting} LIKE {table}")
-    rows.select(*spark.table(table).columns).write.insertInto(waiting)
+    # Rows that come grouped by date are written as they come: sorting would hold a whole file's records in memory.
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_WRITERS)}):
+        rows.select(*spark.table(table).columns).write.insertInto(waiting)
     kept = {r[0] for r in spark.table(waiting).select(date_column).distinct().collect()}
     emptied = json.dumps([d for d in dates if d not in kept]).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"ALTER TABLE {waiting} SET TBLPROPERTIES ('{READY}' = '{emptied}')")

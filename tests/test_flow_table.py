@@ -177,3 +177,20 @@ def test_appended_records_are_computed_once(spark, table):
     add_absent(later.mapInArrow(count, later.schema), table, rebalance=True)
     assert seen.value == 6
     assert offsets(spark, table) == [(0, o) for o in range(9)]
+
+
+def settings_used(monkeypatch, module):
+    """The settings under which ``module`` writes, in order."""
+    used, real = [], module.session_settings
+    monkeypatch.setattr(module, "session_settings", lambda spark, settings: used.append(settings) or real(spark, settings))
+    return used
+
+
+def test_rewritten_dates_are_not_sorted(spark, table, monkeypatch):
+    create_flow_table(spark, table)
+    for start in (0, 3):
+        add_missing_messages(spark.createDataFrame([message(0, start + o, flow("2026-02-03")) for o in range(3)], ENVELOPE), table)
+    used = settings_used(monkeypatch, rewrite)
+    maintenance.compact_table(spark, table)
+    assert [int(s["spark.sql.maxConcurrentOutputFileWriters"]) for s in used] == [rewrite.OPEN_WRITERS] * 2
+    assert offsets(spark, table) == [(0, o) for o in range(6)]
