@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowetl.functions import crypto, numbers, text
+from flowetl.operators.parse import with_fields
 
 
 def one(spark, expr, value, dtype="string"):
@@ -132,3 +133,9 @@ def test_key_hidden_from_plans(spark):
         df.explain("formatted")
     assert key not in buf.getvalue() and key.encode().hex() not in buf.getvalue().lower()
     assert key not in str(spark.sparkContext.getConf().getAll()) + str(spark.conf.getAll)
+
+
+def test_payload_is_decoded_once(spark):
+    split = with_fields(spark.createDataFrame([("t", 0, 0, b"a,b,,")], "topic string, partition int, offset long, value binary"))
+    assert split.first()["fields"] == ["a", "b"]
+    assert split._jdf.queryExecution().optimizedPlan().toString().lower().count("makevalid") == 1
