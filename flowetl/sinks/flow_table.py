@@ -20,7 +20,7 @@ from flowetl.operators.joins import BROADCAST_ROWS
 from flowetl.operators.parse import parse_lenient, quarantine, realigned, rejections, strict_records, with_fields
 from flowetl.operators.privacy import anonymize_table
 from flowetl.sinks.rewrite import finish_rewrite, rewrite_dates, table_properties
-from flowetl.sinks.tables import table_exists
+from flowetl.sinks.tables import SHORT_METHODS, session_settings, table_exists
 from flowetl.sources.messages import COORDINATES, distinct_messages
 from flowetl.workspace import new_run_dir
 
@@ -132,7 +132,8 @@ def append(records: DataFrame, table: str, rebalance: bool = False) -> None:
     """Append records that the table lacks; with ``rebalance``, in files of the advisory size for each load date."""
     dates = _partition_columns(records.sparkSession, table)
     rows = records.select(*records.sparkSession.table(table).columns)
-    (rows.hint("rebalance", *dates) if rebalance and dates else rows).write.insertInto(table)
+    with session_settings(records.sparkSession, SHORT_METHODS):
+        (rows.hint("rebalance", *dates) if rebalance and dates else rows).write.insertInto(table)
 
 
 def add_absent(records: DataFrame, table: str, rebalance: bool = False) -> None:
@@ -146,11 +147,12 @@ def add_absent(records: DataFrame, table: str, rebalance: bool = False) -> None:
         if copies is not None:
             append(records.join(copies, COORDINATES, "left_anti"), table)
         return
-    kept = records.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        add_unstored(kept, table)
-    finally:
-        kept.unpersist()
+    with session_settings(records.sparkSession, SHORT_METHODS):
+        kept = records.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            add_unstored(kept, table)
+        finally:
+            kept.unpersist()
 
 
 def add_unstored(records: DataFrame, table: str) -> None:
@@ -226,7 +228,7 @@ def recover_shifted_messages(messages: DataFrame, table: str, layout: Layout = F
     found.write.parquet(path)
     recovered = spark.read.schema(found.schema).parquet(path)
     if not recovered.isEmpty():
-        add_absent(recovered, table, rebalance=True)
+        add_unstored(recovered, table)
         rewrite_dates(rejection_table(table), ["bad_number"], refused.join(recovered, COORDINATES, "left_anti"), "reason")
     return recovered
 

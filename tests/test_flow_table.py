@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from flowetl.functions.crypto import encrypt_column
 from flowetl.layout import FLOW
 from flowetl.operators import maintenance
-from flowetl.sinks import rewrite
+from flowetl.sinks import flow_table, rewrite
 from flowetl.sinks.flow_table import add_absent, add_missing_messages, create_flow_table, read_flow_table, rejection_table
-from flowetl.sinks.tables import session_settings, table_exists
+from flowetl.sinks.tables import SHORT_METHODS, session_settings, table_exists
 from flowetl.sources.messages import ENVELOPE
 from flowetl.streaming.ingest import recorded_blocks
 from tests.test_streaming import ingest, job, message, payload, write_input
@@ -194,3 +194,10 @@ def test_rewritten_dates_are_not_sorted(spark, table, monkeypatch):
     maintenance.compact_table(spark, table)
     assert [int(s["spark.sql.maxConcurrentOutputFileWriters"]) for s in used] == [rewrite.OPEN_WRITERS] * 2
     assert offsets(spark, table) == [(0, o) for o in range(6)]
+
+
+def test_records_are_typed_by_short_methods(spark, table, monkeypatch):
+    create_flow_table(spark, table)
+    used = settings_used(monkeypatch, flow_table)
+    add_missing_messages(spark.createDataFrame([message(0, 0, flow("2026-02-03"))], ENVELOPE), table)
+    assert SHORT_METHODS in used and offsets(spark, table) == [(0, 0)]
