@@ -35,8 +35,8 @@ from flowetl.layout import FLOW, Layout
 from flowetl.operators.parse import lenient_records, rejections, strict_records, width_refusals, with_fields
 from flowetl.operators.privacy import anonymize_table, parse_flag
 from flowetl.sinks.files import write_batch_folders
-from flowetl.sinks.flow_table import add_absent, append, claim_flow_table, create_flow_table, rejection_table
-from flowetl.sinks.tables import write_ledger
+from flowetl.sinks.flow_table import add_absent, add_unstored, append, claim_flow_table, create_flow_table, rejection_table
+from flowetl.sinks.tables import SHORT_METHODS, session_settings, write_ledger
 from flowetl.sources.messages import distinct_messages
 
 SEEN_BLOCK_BITS = 20  # offsets of one block of recorded coordinates
@@ -102,6 +102,10 @@ class IngestJob:
         first = True  # the first batch after a start may be one that was written before a crash
 
         def handle(batch: DataFrame, batch_id: int) -> None:
+            with session_settings(batch.sparkSession, SHORT_METHODS):
+                take(batch, batch_id)
+
+        def take(batch: DataFrame, batch_id: int) -> None:
             nonlocal first
             run = run_id()
             label = f"{run}-{batch_id:010d}"
@@ -123,6 +127,8 @@ class IngestJob:
                     if self.sink == "folders":
                         write_batch_folders(records, self.output, label, self.layout.date_column, self.date_from,
                                             rebalance=self.rebalance)
+                    elif self.rebalance and write is add_absent:
+                        add_unstored(records, self.output)  # the split is kept, so typing a few columns again costs little
                     else:
                         write(records, self.output, self.rebalance)
                     if self.reports_path is not None:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from flowetl.functions.crypto import encrypt_column
 from flowetl.layout import FLOW
@@ -201,3 +202,12 @@ def test_records_are_typed_by_short_methods(spark, table, monkeypatch):
     used = settings_used(monkeypatch, flow_table)
     add_missing_messages(spark.createDataFrame([message(0, 0, flow("2026-02-03"))], ENVELOPE), table)
     assert SHORT_METHODS in used and offsets(spark, table) == [(0, 0)]
+
+
+def test_ingest_keeps_no_typed_records(spark, run, table, monkeypatch):
+    kept, real = [], DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: kept.append(df.columns) or real(df, *level))
+    write_input(spark, f"{run}/in", [message(0, o, flow("2026-02-03")) for o in range(4)])
+    ingest(spark, job(run, sink="table", parse="strict", output=table, rebalance=True), f"{run}/in")
+    assert len(kept) == 1 and "total_octets" not in kept[0]
+    assert offsets(spark, table) == [(0, o) for o in range(4)]
