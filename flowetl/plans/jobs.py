@@ -23,7 +23,7 @@ from flowetl.plans import common
 from flowetl.sinks.files import read_batch_folders, write_batch_folders
 from flowetl.sinks.flow_table import add_absent, create_flow_table, read_flow_table
 from flowetl.sinks.tables import replace_dates, write_ledger
-from flowetl.sources.messages import distinct_messages, read_table, starting_offsets, stream_messages
+from flowetl.sources.messages import distinct_messages, distinct_payloads, read_table, starting_offsets, stream_messages
 from flowetl.streaming.ingest import IngestJob, run_to_completion
 from flowetl.workspace import new_database, new_run_dir
 
@@ -120,7 +120,7 @@ def table_append_sink(spark: SparkSession, tables_dir: str, days: int = 5) -> Da
     starts = [] if span["first"] is None else list(range(span["first"], span["last"] + 1, days))
     for start in [*starts, *starts[-1:]]:
         batch = msgs.where(F.col("day").between(start, start + days - 1)).select(*P.COORDS, "value")
-        add_absent(P.parse_strict(distinct_messages(batch), lay), table, rebalance=True)
+        add_absent(P.parse_strict(distinct_payloads(batch), lay), table, rebalance=True)
     return read_flow_table(spark, table).select(*lay.names)
 
 
@@ -134,7 +134,7 @@ def route_by_mode(spark: SparkSession, tables_dir: str, key: str | None = None)
     lay = common.layout(spark, tables_dir)
     db = new_database(spark, "route_by_mode")
     tables = {"n": f"{db}.flow_records_clear", "y": f"{db}.flow_records_anon"}
-    msgs = distinct_messages(common.messages(spark, tables_dir).select(*P.COORDS, "value"))
+    msgs = distinct_payloads(common.messages(spark, tables_dir).select(*P.COORDS, "value"))
     replace_dates(spark, P.parse_strict(msgs, lay), tables["n"], lay.date_column)
     clear = read_flow_table(spark, tables["n"]).select(*lay.names)
     replace_dates(spark, anonymize_table(clear, "y", k, lay.key_column), tables["y"], lay.date_column)
@@ -155,7 +155,7 @@ def backfill_dump_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     lay = common.layout(spark, tables_dir)
     db = new_database(spark, "backfill")
     raw = common.messages(spark, tables_dir).select(*P.COORDS, "value", "timestamp")
-    replace_dates(spark, P.parse_lenient(distinct_messages(raw), lay), f"{db}.flow_records", lay.date_column)
+    replace_dates(spark, P.parse_lenient(distinct_payloads(raw), lay), f"{db}.flow_records", lay.date_column)
     refused = distinct_messages(P.quarantine(raw, lay.width, keep=["timestamp"]))
     refused.write.mode("overwrite").format("parquet").saveAsTable(f"{db}.flow_quarantine")
     return read_flow_table(spark, f"{db}.flow_records").select(*lay.names)

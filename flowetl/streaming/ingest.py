@@ -37,7 +37,7 @@ from flowetl.operators.privacy import anonymize_table, parse_flag
 from flowetl.sinks.files import write_batch_folders
 from flowetl.sinks.flow_table import add_absent, add_unstored, append, claim_flow_table, create_flow_table, rejection_table
 from flowetl.sinks.tables import SHORT_METHODS, session_settings, write_ledger
-from flowetl.sources.messages import distinct_messages
+from flowetl.sources.messages import distinct_payloads
 
 SEEN_BLOCK_BITS = 20  # offsets of one block of recorded coordinates
 
@@ -111,7 +111,7 @@ class IngestJob:
             label = f"{run}-{batch_id:010d}"
             msgs = batch
             if self.deduplicate:
-                msgs = distinct_messages(batch) if self.sink == "table" else new_messages(spark, batch, f"{self.ledger_path}_seen", run, batch_id)
+                msgs = distinct_payloads(batch) if self.sink == "table" else new_messages(spark, batch, f"{self.ledger_path}_seen", run, batch_id)
             split = with_fields(msgs, keep=["timestamp"]).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 if self.parse == "lenient":
@@ -205,7 +205,7 @@ def new_messages(spark: SparkSession, batch: DataFrame, path: str, run: str, bat
     """
     own = batch.select("topic", "offset", F.col("partition").alias("part"), F.shiftright("offset", SEEN_BLOCK_BITS).alias("block")).distinct()
     seen = recorded_blocks(spark, path, run, own, batch_id)
-    msgs = distinct_messages(batch)
+    msgs = distinct_payloads(batch)
     if seen is not None:
         repeated = seen.select("topic", F.col("part").alias("partition"), "offset").join(own.withColumnRenamed("part", "partition"), [
             "topic", "partition", "offset"], "left_semi")

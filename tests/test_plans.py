@@ -46,3 +46,13 @@ def test_aggregates_are_partial_before_exchange(spark, small):
     plan = executed(reports.daily_volume_by_site(spark, small))
     assert "SortAggregate" not in plan
     assert plan.count("HashAggregate") >= 4
+
+
+def test_whole_messages_are_dealt_before_copies_are_looked_for(spark, small):
+    from flowetl.sources.messages import distinct_payloads
+
+    msgs = read_messages(spark, small, "mobile-flows").select("topic", "partition", "offset", "value")
+    df = distinct_payloads(msgs.union(msgs))
+    assert df.count() == msgs.distinct().count()
+    final = executed(df).split("Initial Plan")[0]
+    assert final.count(" Exchange ") == 1 and "HashAggregate" not in final.split(" Exchange ")[1]
