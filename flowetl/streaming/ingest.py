@@ -18,7 +18,8 @@ at-least-once). Folders and ledgers of a batch replace those of its earlier
 attempt; a catalog table takes only messages that it doesn't hold yet. Batch ids are prefixed by the streaming query id, which
 persists in the checkpoint, so a new checkpoint never overwrites old output.
 The batch is persisted once and released at the end, instead of being
-recomputed by each of these actions.
+recomputed by each of these actions; only an archive that goes to folders in
+large batches is read again for the refusals and the ledger.
 """
 
 from __future__ import annotations
@@ -37,9 +38,10 @@ from flowetl.operators.privacy import anonymize_table, parse_flag
 from flowetl.sinks.files import write_batch_folders
 from flowetl.sinks.flow_table import add_absent, add_unstored, append, claim_flow_table, create_flow_table, rejection_table
 from flowetl.sinks.tables import SHORT_METHODS, session_settings, write_ledger
-from flowetl.sources.messages import distinct_payloads
+from flowetl.sources.messages import COORDINATES, distinct_payloads, drop_copies
 
 SEEN_BLOCK_BITS = 20  # offsets of one block of recorded coordinates
+SEEN = "topic string, offset long, copies long, run string, part int, block long, batch long"
 
 
 @dataclass
@@ -112,7 +114,10 @@ class IngestJob:
             msgs = batch
             if self.deduplicate:
                 msgs = distinct_payloads(batch) if self.sink == "table" else new_messages(spark, batch, f"{self.ledger_path}_seen", run, batch_id)
-            split = with_fields(msgs, keep=["timestamp"]).persist(StorageLevel.MEMORY_AND_DISK)
+            split = with_fields(msgs, keep=["timestamp"])
+            # The split fields of a large batch outgrow memory, and splitting a second time costs less than their way to disk and back.
+            if not (self.rebalance and self.sink == "folders" and self.reports_path is None):
+                split.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 if self.parse == "lenient":
                     records = lenient_records(split, self.layout, sentinel=self.rtt_sentinel)
@@ -137,7 +142,7 @@ class IngestJob:
                     write_ledger(refused.withColumn("run", F.lit(run)).withColumn("batch", F.lit(batch_id)), self.quarantine_path)
                 else:
                     write(refused, rejection_table(self.output))
-                ledger = split.groupBy("topic", "partition").agg(
+                ledger = (split if split.is_cached else msgs).groupBy("topic", "partition").agg(
                     F.min("offset").alias("from_offset"),
                     (F.max("offset") + F.lit(1)).alias("until_offset"),
                     F.count(F.lit(1)).alias("messages"),
@@ -203,16 +208,18 @@ def new_messages(spark: SparkSession, batch: DataFrame, path: str, run: str, bat
     again. What this batch recorded in an attempt before is replaced, so a
     replay gives the same messages.
     """
-    own = batch.select("topic", "offset", F.col("partition").alias("part"), F.shiftright("offset", SEEN_BLOCK_BITS).alias("block")).distinct()
+    # Dealt by folder, so that each gets one file however many blocks the batch holds.
+    placed = batch.select("topic", "offset", F.col("partition").alias("part"), F.shiftright("offset", SEEN_BLOCK_BITS).alias("block"))
+    own = placed.repartition("part", "block").groupBy("topic", "part", "block", "offset").agg(F.count(F.lit(1)).alias("copies"))
+    (own.withColumn("run", F.lit(run)).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run", "part", "block", "batch").parquet(path))
+    own = spark.read.schema(SEEN).parquet(path).where((F.col("run") == run) & (F.col("batch") == batch_id)).withColumn("partition", F.col("part"))
+    msgs = drop_copies(batch, own.where("copies > 1"))
     seen = recorded_blocks(spark, path, run, own, batch_id)
-    msgs = distinct_payloads(batch)
     if seen is not None:
-        repeated = seen.select("topic", F.col("part").alias("partition"), "offset").join(own.withColumnRenamed("part", "partition"), [
-            "topic", "partition", "offset"], "left_semi")
+        repeated = seen.select("topic", F.col("part").alias("partition"), "offset").join(own, COORDINATES, "left_semi")
         if not repeated.isEmpty():
-            msgs = msgs.join(repeated, ["topic", "partition", "offset"], "left_anti").select(batch.columns)
-    (own.withColumn("run", F.lit(run)).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run", "part", "block", "batch").parquet(path))
+            msgs = msgs.join(repeated, COORDINATES, "left_anti").select(batch.columns)
     return msgs
 
 

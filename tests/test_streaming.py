@@ -195,3 +195,23 @@ def test_fail_mode_stops_and_commits_nothing(spark, run):
         ingest(spark, job(run, parse="strict", on_error="fail"), folder)
     assert not os.path.exists(f"{run}/out")
     assert not os.path.exists(f"{run}/cp/commits/0")
+
+
+def test_large_batches_are_neither_shuffled_for_copies_nor_kept(spark, run, monkeypatch):
+    """Made-up messages of which one has a copy; only that one is dealt out, and the split fields are not persisted."""
+    from flowetl.sources import messages
+    from flowetl.streaming import ingest as module
+
+    dealt, kept, whole, split = [], [], messages.distinct_payloads, module.with_fields
+    monkeypatch.setattr(messages, "distinct_payloads", lambda df: dealt.append(df.count()) or whole(df))
+    monkeypatch.setattr(module, "with_fields", lambda *a, **b: kept.append(split(*a, **b)) or kept[-1])
+    monkeypatch.setattr(module, "write_batch_folders", lambda *a, f=module.write_batch_folders, **b: kept.append(kept[0].is_cached) or f(*a, **b))
+    rows = [message(o % 3, o, payload()) for o in range(30)] + [message(1, 4, payload()), message(0, 99, b"short")]
+    write_input(spark, f"{run}/in", rows)
+    j = job(run, rebalance=True)
+    ingest(spark, j, f"{run}/in")
+    assert dealt == [2] and kept[1:] == [False]
+    assert read_batch_folders(spark, j.output).count() == 30
+    assert [r.reason for r in spark.read.parquet(j.quarantine_path).collect()] == ["too_few_fields"]
+    ledger = {r.partition: r.messages for r in spark.read.parquet(j.ledger_path).collect()}
+    assert ledger == {0: 11, 1: 10, 2: 10}
