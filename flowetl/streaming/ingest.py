@@ -128,7 +128,8 @@ class IngestJob:
                     refused = rejections(split, self.layout, keep=["timestamp"])
                 records = anonymize_table(records, self.anonymize, self.key, self.layout.key_column)
                 write = add_absent if first or self.deduplicate else append
-                if not records.isEmpty():
+                # Where a malformed record stops the job, all are looked at before anything is written.
+                if records.count() if self.on_error == "fail" else not records.isEmpty():
                     if self.sink == "folders":
                         write_batch_folders(records, self.output, label, self.layout.date_column, self.date_from,
                                             rebalance=self.rebalance)
