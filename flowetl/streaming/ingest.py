run_from_settings: read large batches less often

Symptom: An ingest into folders went through each large batch about seven times, twice of those for the ledger and twice for the refused messages.
Evidence: On 1,015,148 messages run_from_settings read 57,239,942 rows and took 2,440 CPU seconds a GB; the ledger and the refusals each joined the whole batch with the list of copies again.
Fix: The ledger is made from the coordinates that the ingest records to find copies. Refused messages are picked out in one pass, and copies are looked for among those narrow rows alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4320 -> 3520 s, shuffle 11.22 -> 11.16 GB, spill 0.00 -> 0.00 GB, read 34.87 -> 22.44 GB, longest task 46 -> 32 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 21684 -> 19725 s, shuffle 68.16 -> 67.79 GB, spill 0.00 -> 0.00 GB, read 206.27 -> 131.78 GB, longest task 44 -> 38 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 4111 -> 4171 s, shuffle 11.23 -> 11.16 GB, spill 0.00 -> 0.00 GB, read 34.86 -> 22.43 GB, longest task 36 -> 43 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -19,7 +19,8 @@ attempt; a catalog table takes only messages that it doesn't hold yet. Batch ids
 persists in the checkpoint, so a new checkpoint never overwrites old output.
 The batch is persisted once and released at the end, instead of being
 recomputed by each of these actions; only an archive that goes to folders in
-large batches is read again for the refusals and the ledger.
+large batches is read again for the refusals. Its ledger comes from the
+coordinates that were recorded to find copies.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowetl.layout import FLOW, Layout
-from flowetl.operators.parse import lenient_records, rejections, strict_records, width_refusals, with_fields
+from flowetl.operators.parse import (
+    lenient_records, quarantine, rejected_records, rejections, strict_records, width_refusals, with_fields)
 from flowetl.operators.privacy import anonymize_table, parse_flag
 from flowetl.sinks.files import write_batch_folders
 from flowetl.sinks.flow_table import add_absent, add_unstored, append, claim_flow_table, create_flow_table, rejection_table
@@ -111,9 +113,11 @@ class IngestJob:
             nonlocal first
             run = run_id()
             label = f"{run}-{batch_id:010d}"
-            msgs = batch
-            if self.deduplicate:
-                msgs = distinct_payloads(batch) if self.sink == "table" else new_messages(spark, batch, f"{self.ledger_path}_seen", run, batch_id)
+            msgs, coordinates, repeated = batch, None, None
+            if self.deduplicate and self.sink == "table":
+                msgs = distinct_payloads(batch)
+            elif self.deduplicate:
+                msgs, coordinates, repeated = new_messages(spark, batch, f"{self.ledger_path}_seen", run, batch_id)
             split = with_fields(msgs, keep=["timestamp"])
             # The split fields of a large batch outgrow memory, and splitting a second time costs less than their way to disk and back.
             if not (self.rebalance and self.sink == "folders" and self.reports_path is None):
@@ -126,6 +130,11 @@ class IngestJob:
                     records = strict_records(split, self.layout, on_error=self.on_error,
                                              sentinel=self.rtt_sentinel)
                     refused = rejections(split, self.layout, keep=["timestamp"])
+                if coordinates is not None and not split.is_cached:
+                    # Refusals are narrow and few, so copies are looked for among them alone, and the batch is read once for them.
+                    found = (quarantine(batch, self.layout.width, keep=["timestamp"]) if self.parse == "lenient"
+                             else rejected_records(batch, self.layout, keep=["timestamp"]))
+                    refused = without(distinct_payloads(found), repeated)
                 records = anonymize_table(records, self.anonymize, self.key, self.layout.key_column)
                 write = add_absent if first or self.deduplicate else append
                 # Where a malformed record stops the job, all are looked at before anything is written.
@@ -143,7 +152,8 @@ class IngestJob:
                     write_ledger(refused.withColumn("run", F.lit(run)).withColumn("batch", F.lit(batch_id)), self.quarantine_path)
                 else:
                     write(refused, rejection_table(self.output))
-                ledger = (split if split.is_cached else msgs).groupBy("topic", "partition").agg(
+                held = coordinates if coordinates is not None else split if split.is_cached else msgs
+                ledger = held.groupBy("topic", "partition").agg(
                     F.min("offset").alias("from_offset"),
                     (F.max("offset") + F.lit(1)).alias("until_offset"),
                     F.count(F.lit(1)).alias("messages"),
@@ -201,9 +211,12 @@ class IngestJob:
         return query
 
 
-def new_messages(spark: SparkSession, batch: DataFrame, path: str, run: str, batch_id: int) -> DataFrame:
+def new_messages(spark: SparkSession, batch: DataFrame, path: str, run: str,
+                 batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     """Each message of the batch once, without those that an earlier batch of this run held.
 
+    Beside the messages it returns their coordinates, which are cheap to read,
+    and those that an earlier batch held (None if there are none).
     Coordinates are recorded under ``path``, in a folder for each batch, partition and
     block of offsets, and only the blocks that this batch touches are read
     again. What this batch recorded in an attempt before is replaced, so a
@@ -220,8 +233,13 @@ def new_messages(spark: SparkSession, batch: DataFrame, path: str, run: str, bat
     if seen is not None:
         repeated = seen.select("topic", F.col("part").alias("partition"), "offset").join(own, COORDINATES, "left_semi")
         if not repeated.isEmpty():
-            msgs = msgs.join(repeated, COORDINATES, "left_anti").select(batch.columns)
-    return msgs
+            return without(msgs, repeated), without(own, repeated), repeated
+    return msgs, own, None
+
+
+def without(rows: DataFrame, repeated: DataFrame | None) -> DataFrame:
+    """``rows`` but for those at the coordinates in ``repeated``."""
+    return rows if repeated is None else rows.join(repeated, COORDINATES, "left_anti").select(rows.columns)
 
 
 def recorded_blocks(spark: SparkSession, path: str, run: str, coordinates: DataFrame, batch_id: int) -> DataFrame | None:

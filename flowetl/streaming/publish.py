@@ -38,7 +38,7 @@ def publish(spark: SparkSession, stream: DataFrame, path: str, checkpoint: str,
     repeats nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = new_messages(spark, batch, f"{path}_seen", "published", batch_id)
+        new, _, _ = new_messages(spark, batch, f"{path}_seen", "published", batch_id)
         (anonymized_messages(new, key, topic, layout).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 

@@ -215,3 +215,28 @@ def test_large_batches_are_neither_shuffled_for_copies_nor_kept(spark, run, monk
     assert [r.reason for r in spark.read.parquet(j.quarantine_path).collect()] == ["too_few_fields"]
     ledger = {r.partition: r.messages for r in spark.read.parquet(j.ledger_path).collect()}
     assert ledger == {0: 11, 1: 10, 2: 10}
+
+
+def test_large_batches_are_read_once_for_refusals_and_not_for_the_ledger(spark, run, monkeypatch):
+    """Made-up messages with copies in one batch and in the next, accepted and refused ones."""
+    from flowetl.streaming import ingest as module
+
+    scans = {}
+
+    def write(rows, path, whole=module.write_ledger):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        scans.setdefault(os.path.basename(path), []).append(plan.count("LogicalRDD [key#"))
+        whole(rows, path)
+
+    monkeypatch.setattr(module, "write_ledger", write)
+    j = job(run, rebalance=True)
+    for offsets in (range(6), range(4, 9)):
+        rows = [message(0, o, payload() if o % 2 else b"short") for o in offsets]
+        write_input(spark, f"{run}/in", rows + rows[-2:])
+        ingest(spark, j, f"{run}/in")
+    assert scans == {"q": [1, 1], "ledger": [0, 0]}
+    assert read_batch_folders(spark, j.output).count() == 4
+    refused = spark.read.parquet(j.quarantine_path).collect()
+    assert sorted((r.offset, r.reason, r.field_count) for r in refused) == [(o, "too_few_fields", 1) for o in (0, 2, 4, 6, 8)]
+    ledger = spark.read.parquet(j.ledger_path).orderBy("batch_id").collect()
+    assert [(r.from_offset, r.until_offset, r.messages) for r in ledger] == [(0, 6, 6), (6, 9, 3)]
