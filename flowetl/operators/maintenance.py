@@ -19,8 +19,8 @@ FILE_BYTES = 128 << 20
 def files_by_date(spark: SparkSession, table: str, date_column: str = "load_date") -> DataFrame:
     """(date, files, bytes): the data files that hold each load date's records. Reads no record."""
     spark.catalog.refreshTable(table)
-    held = spark.table(table).select(
-        F.col(date_column).alias("date"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size")).distinct()
+    # Each file with records has one first row, so that no paths have to be compared.
+    held = spark.table(table).where(F.col("_metadata.row_index") == 0).select(F.col(date_column).alias("date"), F.col("_metadata.file_size").alias("size"))
     return held.groupBy("date").agg(F.count("*").alias("files"), F.sum("size").alias("bytes"))
 
 

@@ -25,9 +25,13 @@ def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
     return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
 
 
-def whole_files(spark: SparkSession, table: str) -> dict[str, str]:
-    """Settings under which a scan of ``table`` splits no file and no task takes more than the largest file's size or ``TASK_BYTES``."""
-    largest = spark.table(table).agg(F.max("_metadata.file_size")).first()[0] or 0
+def whole_files(spark: SparkSession, table: str, largest: int | None = None) -> dict[str, str]:
+    """Settings under which a scan of ``table`` splits no file and no task takes more than the largest file's size or ``TASK_BYTES``.
+
+    The table is looked through for the size of its ``largest`` file where that isn't given.
+    """
+    if largest is None:
+        largest = spark.table(table).agg(F.max("_metadata.file_size")).first()[0] or 0
     return {
         "spark.sql.files.maxPartitionBytes": str(max(largest, TASK_BYTES)), "spark.sql.files.minPartitionNum": "1",
         "spark.sql.files.openCostInBytes": str(1 << 20), "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_WRITERS),
@@ -56,21 +60,24 @@ def rewrite_dates(table: str, dates: list[str | None], rows: DataFrame, date_col
     # Rows that come grouped by date are written as they come: sorting would hold a whole file's records in memory.
     with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_WRITERS)}):
         rows.select(*spark.table(table).columns).write.insertInto(waiting)
-    kept = {r[0] for r in spark.table(waiting).select(date_column).distinct().collect()}
-    emptied = json.dumps([d for d in dates if d not in kept]).replace("\\", "\\\\").replace("'", "\\'")
+    largest = {r[0]: r[1] for r in spark.table(waiting).groupBy(date_column).agg(F.max("_metadata.file_size")).collect()}
+    emptied = json.dumps([d for d in dates if d not in largest]).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"ALTER TABLE {waiting} SET TBLPROPERTIES ('{READY}' = '{emptied}')")
-    finish_rewrite(spark, table, date_column)
+    finish_rewrite(spark, table, date_column, max(largest.values(), default=0))
 
 
-def finish_rewrite(spark: SparkSession, table: str, date_column: str = "load_date") -> None:
-    """Finish or forget a rewrite of ``table`` that was stopped; without one, do nothing."""
+def finish_rewrite(spark: SparkSession, table: str, date_column: str = "load_date", largest: int | None = None) -> None:
+    """Finish or forget a rewrite of ``table`` that was stopped; without one, do nothing.
+
+    ``largest`` is the size of the largest new file, where the caller knows it.
+    """
     waiting = f"{table}_rewrite"
     if not table_exists(spark, waiting):
         return
     emptied = table_properties(spark, waiting).get(READY)
     if emptied is not None:
         spark.catalog.refreshTable(waiting)
-        with session_settings(spark, whole_files(spark, waiting)):
+        with session_settings(spark, whole_files(spark, waiting, largest)):
             spark.table(waiting).write.insertInto(table, overwrite=True)
         for date in json.loads(emptied):
             value = "null" if date is None else "'" + date.replace("\\", "\\\\").replace("'", "\\'") + "'"

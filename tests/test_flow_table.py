@@ -164,6 +164,19 @@ def test_rewrites_are_copied_by_many_tasks_that_split_no_file(spark, table, monk
     assert files == len(rows) == 8 and len({r.task for r in rows}) > 3
 
 
+def test_files_are_looked_through_once_for_each_question(spark, table, monkeypatch):
+    filled(spark, table)
+    files = maintenance.files_by_date(spark, table)
+    held = {r.date: (r.files, r.bytes) for r in files.collect()}
+    assert files._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count(" Exchange ") == 1
+    paths = spark.table(table).select("load_date", "_metadata.file_path", "_metadata.file_size").distinct().collect()
+    assert held == {d: (sum(r[0] == d for r in paths), sum(r[2] for r in paths if r[0] == d)) for d in {r[0] for r in paths}} and None in held
+    opened, real = [], type(spark).table
+    monkeypatch.setattr(type(spark), "table", lambda session, name: opened.append(name) or real(session, name))
+    maintenance.compact_table(spark, table)
+    assert opened.count(f"{table}_rewrite") == 2  # for its files' dates and sizes, and to copy them
+
+
 def test_appended_records_are_computed_once(spark, table):
     create_flow_table(spark, table)
     add_missing_messages(spark.createDataFrame([message(0, o, flow("2026-02-03")) for o in range(6)], ENVELOPE), table)
