@@ -165,11 +165,10 @@ def add_unstored(records: DataFrame, table: str) -> None:
     copies = stored_copies(records, table)
     if copies is None:
         return
-    stored = copies.count()
-    if stored:
+    if not copies.isEmpty():
         if records.select(*COORDINATES).join(copies, COORDINATES, "left_anti").isEmpty():
-            return
-        records = records.join(F.broadcast(copies) if stored <= BROADCAST_ROWS else copies, COORDINATES, "left_anti")
+            return  # as after a restart that delivers a whole batch again; the neighbours need no count then
+        records = records.join(F.broadcast(copies) if copies.count() <= BROADCAST_ROWS else copies, COORDINATES, "left_anti")
     append(records, table, rebalance=True)
 
 

@@ -177,6 +177,26 @@ def test_files_are_looked_through_once_for_each_question(spark, table, monkeypat
     assert opened.count(f"{table}_rewrite") == 2  # for its files' dates and sizes, and to copy them
 
 
+def test_stored_neighbours_are_read_once_for_a_batch_that_comes_again(spark, table, monkeypatch):
+    create_flow_table(spark, table)
+    add_missing_messages(spark.createDataFrame([message(0, o, flow("2026-02-03")) for o in range(40)], ENVELOPE), table)
+    seen, real = spark.sparkContext.accumulator(0), flow_table.stored_copies
+
+    def count(rows):
+        for row in rows:
+            seen.add(1)
+            yield row
+
+    def counted(records, name):
+        copies = real(records, name)
+        return spark.createDataFrame(copies.repartition(8).rdd.mapPartitions(count), copies.schema)
+
+    monkeypatch.setattr(flow_table, "stored_copies", counted)
+    flow_table.add_unstored(read_flow_table(spark, table), table)
+    assert 40 <= seen.value < 60
+    assert offsets(spark, table) == [(0, o) for o in range(40)]
+
+
 def test_appended_records_are_computed_once(spark, table):
     create_flow_table(spark, table)
     add_missing_messages(spark.createDataFrame([message(0, o, flow("2026-02-03")) for o in range(6)], ENVELOPE), table)
